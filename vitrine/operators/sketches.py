@@ -1,0 +1,40 @@
+"""Bounded-memory frequency summaries computed per partition and merged by Spark.
+
+``frequent_items`` keeps at most ``capacity`` counters per task (a mergeable
+Misra-Gries summary): each Arrow batch is counted exactly, added to the
+task's counters, and whenever more than ``capacity`` counters exist the
+(capacity+1)-th largest count is subtracted from all and non-positive ones
+dropped. Each task's counts then underestimate by at most its rows /
+(capacity + 1), so after Spark sums the per-task summaries every estimate is
+within N / (capacity + 1) of the exact count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(col: str, capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[col].value_counts(dropna=True)
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
+        yield pd.DataFrame({col: counters.index.astype(object), "count": counters.to_numpy(dtype="int64")})
+    return summarise
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
+    """(value, estimated count) for every value surviving in any task's summary; NULLs ignored."""
+    values = df.select(col).where(F.col(col).isNotNull())
+    schema = f"{col} string, count long"
+    summaries = values.mapInPandas(_summarise(col, capacity), schema)
+    return summaries.groupBy(col).agg(F.sum("count").alias("count"))
