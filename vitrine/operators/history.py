@@ -113,14 +113,14 @@ def earliest_withdrawals(current: DataFrame, withdrawals: DataFrame, key: str =
                          at: str = "withdrawn_at") -> DataFrame:
     """Per current key, the earliest withdrawal at or after its version's start.
 
-    Withdrawal keys lose outer spaces; repeats collapse in the aggregation,
-    and requests for unknown keys or before the version's start drop out.
+    Withdrawal keys lose outer spaces and identical requests collapse first
+    (a partial aggregation); requests for unknown keys or before the
+    version's start drop out in the join. The minimum is again a partial
+    aggregation, so a key with many requests never gathers them in one task.
     """
-    w = (withdrawals.select(trim_spaces(key).alias("_w_key"), F.col(at).alias("_w_at"))
-         .groupBy("_w_key").agg(F.collect_set("_w_at").alias("_w_times")))
-    joined = current.select(KEY, START).join(w, current[KEY] == w["_w_key"], "inner")
-    first = F.array_min(F.filter("_w_times", lambda t: t >= F.col(START)))
-    return joined.select(KEY, first.alias("_retire_at")).where(F.col("_retire_at").isNotNull())
+    w = withdrawals.select(trim_spaces(key).alias("_w_key"), F.col(at).alias("_w_at")).distinct()
+    joined = current.select(KEY, START).join(w, (current[KEY] == w["_w_key"]) & (w["_w_at"] >= current[START]))
+    return joined.groupBy(KEY).agg(F.min("_w_at").alias("_retire_at"))
 
 
 def retire(current: DataFrame, withdrawals: DataFrame) -> tuple[DataFrame, DataFrame]:

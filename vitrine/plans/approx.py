@@ -1,6 +1,7 @@
 """Approximate catalogue statistics for scales where exact ones cost too much.
 
-Distinct counts use HyperLogLog++ sketches, quantiles use Spark's
+Distinct counts use HyperLogLog sketches (Apache DataSketches, kept as one
+compact binary buffer per group), quantiles use Spark's
 approximate percentile summaries and the top authors a mergeable
 frequent-items summary; each holds bounded state per group, however many
 rows there are.
@@ -15,8 +16,10 @@ from vitrine.functions import char_length, first_year, title_case, trim_spaces
 from vitrine.operators.sketches import frequent_items
 from vitrine.sources.tables import catalogue
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# log2 of the HLL register count: relative standard error about 1.04 / sqrt(2^k),
+# 0.4% per region group and 0.2% for the single global count.
+GROUP_LG_K = 16
+GLOBAL_LG_K = 18
 # Rank accuracy of the percentile summaries: the rank error is at most 1 / ACCURACY.
 PERCENTILE_ACCURACY = 10_000
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -27,7 +30,7 @@ def approx_distinct_authors_by_region(spark: SparkSession, root: str) -> DataFra
     df = catalogue(spark, root).where(F.col("region").isNotNull())
     return df.groupBy("region").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("author", DISTINCT_RSD).cast("double").alias("authors_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("author", GROUP_LG_K)).cast("double").alias("authors_estimate"))
 
 
 def approx_description_length_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -60,4 +63,5 @@ def approx_distinct_item_keys(spark: SparkSession, root: str) -> DataFrame:
     """Exact rows with a key and an estimate of distinct trimmed keys."""
     df = catalogue(spark, root).where(F.col("item_key").isNotNull())
     return df.agg(F.count(F.lit(1)).alias("rows_with_key"),
-                  F.approx_count_distinct(trim_spaces("item_key"), DISTINCT_RSD).cast("double").alias("keys_estimate"))
+                  F.hll_sketch_estimate(F.hll_sketch_agg(trim_spaces("item_key"), GLOBAL_LG_K)).cast("double")
+                  .alias("keys_estimate"))

@@ -123,7 +123,7 @@ def run_daily(spark: SparkSession, source: str, targets: DailyTargets, source_sy
     clock = clock or RunClock()
     raw = read_through_snapshot(spark, source, targets.snapshot)
     cleaning.enrich(raw, clock).write.mode("errorifexists").parquet(targets.enriched)
-    staging_table = VersionedTable(spark, targets.tables, "staging")
+    staging_table = VersionedTable(spark, targets.tables, "staging", fresh=True)
     load_staging(raw, staging_table, source_system, load_process, clock)
     cleaning.cleaned_model(staging_table.read()).write.mode("errorifexists").parquet(targets.model)
     model = spark.read.parquet(targets.model)

@@ -102,7 +102,7 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
 
 def promote_to_production(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild production from the latest staging load, published under a fresh version."""
-    target = VersionedTable(spark, scratch_path(spark, "warehouse"), "production")
+    target = VersionedTable(spark, scratch_path(spark, "warehouse"), "production", fresh=True)
     return promote(spark, root, target).select(*warehouse.PRODUCTION_COLUMNS)
 
 

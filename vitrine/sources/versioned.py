@@ -5,7 +5,8 @@ records a commit, so a reader that follows the newest commit sees either the
 old rows or the new ones, never a half-written table, and a failed job
 leaves the previous version in place. Commits are small JSON files written
 with Spark, so the same layout works on any file system Spark can reach.
-Only one writer per table is assumed.
+Only one writer per table is assumed; it keeps the commit log in memory
+after reading it once.
 """
 
 from __future__ import annotations
@@ -17,27 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+_COMMIT_SCHEMA = "version long, path string, committed_at string"
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, base: str, name: str):
+    def __init__(self, spark: SparkSession, base: str, name: str, fresh: bool = False):
+        """Open the table ``name`` under ``base``; ``fresh`` promises the folder is new."""
         self.spark = spark
         self.base = f"{base.rstrip('/')}/{name}"
         self.name = name
+        self._log = [] if fresh else None
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long, path string, committed_at string").json(
-                f"{self.base}/_commits/*")
-        except AnalysisException:
-            return None
+    def commits(self) -> list[dict]:
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.base}/_commits/*").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return list(self._log)
 
     def latest(self) -> dict | None:
         """The newest commit as a dict (version, path, committed_at), or None."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("version")).limit(1).collect()
-        return row[0].asDict() if row else None
+        commits = self.commits()
+        return commits[-1] if commits else None
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version, commit it, and point the SQL name at it."""
@@ -48,10 +52,11 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.timezone.utc).isoformat())],
-            "version long, path string, committed_at string")
-        commit.coalesce(1).write.mode("errorifexists").json(f"{self.base}/_commits/v{version:08d}")
+        committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
+        commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
+                                            F.lit(committed_at).alias("committed_at"))
+        commit.write.mode("errorifexists").json(f"{self.base}/_commits/v{version:08d}")
+        self._log.append({"version": version, "path": path, "committed_at": committed_at})
         self.spark.read.parquet(path).createOrReplaceTempView(self.name)
         return path
 
