@@ -120,6 +120,24 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay(new_store(spark, "history_replay"), staging(spark, root), withdrawals(spark, root)).versions()
 
 
+def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every version from all loads and withdrawals in one pass; equals the step-by-step replay."""
+    return backfill_versions(spark, root)
+
+
+def quarantined_load_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per load, the trimmed keys set aside for occurring more than once in it, with their row counts."""
+    shaped = history.shape_versions(staging(spark, root))
+    return (shaped.groupBy(F.col(history.START).alias(history.LOAD_TS), history.KEY)
+            .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
+
+
+QUARANTINED_LOAD_KEYS_SQL = """
+SELECT load_timestamp_utc, trim(item_key, ' ') AS item_key, count(*) AS rows FROM staging_loads
+WHERE item_key IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+
 def backfill_versions(spark: SparkSession, root: str, with_withdrawals: bool = True) -> DataFrame:
     """The same versions as the replay, derived in one pass with windows partitioned by key."""
     prepared = history.prepare_loads(staging(spark, root))

@@ -44,6 +44,16 @@ FROM p GROUP BY department
 """
 
 
+def department_region_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Departments of the latest load filed under more than one region (dimension key violations)."""
+    return warehouse.dimension_violations(department_dimension(spark, root)).select("department", "regions")
+
+
+DEPARTMENT_REGION_CONFLICTS_SQL = f"""
+SELECT department, regions FROM ({BUILD_DEPARTMENT_DIMENSION_SQL}) WHERE regions > 1
+"""
+
+
 def production_candidates(spark: SparkSession, root: str) -> DataFrame:
     load = warehouse.latest_load(staging(spark, root))
     return warehouse.production_candidates(load, CURRENT_YEAR, warehouse.build_dimension(load))
