@@ -25,12 +25,17 @@ PERCENTILE_ACCURACY = 10_000
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
+def _sketch_input(col):
+    """The sketch skips empty strings, which are values here: prefix every value with a marker."""
+    return F.concat(F.lit("v:"), col)
+
+
 def approx_distinct_authors_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per known region: exact records and an estimate of distinct non-NULL authors."""
     df = catalogue(spark, root).where(F.col("region").isNotNull())
     return df.groupBy("region").agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("author", GROUP_LG_K)).cast("double").alias("authors_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(F.col("author")), GROUP_LG_K)).cast("double").alias("authors_estimate"))
 
 
 def approx_description_length_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -63,5 +68,5 @@ def approx_distinct_item_keys(spark: SparkSession, root: str) -> DataFrame:
     """Exact rows with a key and an estimate of distinct trimmed keys."""
     df = catalogue(spark, root).where(F.col("item_key").isNotNull())
     return df.agg(F.count(F.lit(1)).alias("rows_with_key"),
-                  F.hll_sketch_estimate(F.hll_sketch_agg(trim_spaces("item_key"), GLOBAL_LG_K)).cast("double")
+                  F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(trim_spaces("item_key")), GLOBAL_LG_K)).cast("double")
                   .alias("keys_estimate"))
