@@ -200,3 +200,103 @@ def as_of_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def check_history_periods(spark: SparkSession, root: str) -> DataFrame:
     """Broken validity periods in the replayed history (none for a valid history)."""
     return history.check_periods(history_replay(spark, root))
+
+
+# SQL statements of the history results. prep: every load prepared as open versions, keys repeated
+# within a load set aside; lab: prepared rows labelled against the previous load of the same key.
+_HISTORY_CTES = """
+prep AS (
+  SELECT trim(item_key, ' ') AS item_key, trim(item_name, ' ') AS item_name, trim(author, ' ') AS author,
+         CASE WHEN regexp_matches(substr(created_text, 1, 4), '^[0-9]{4}\\z')
+              THEN CAST(substr(created_text, 1, 4) AS INTEGER) END AS created_year,
+         trim(department, ' ') AS department, description, load_timestamp_utc AS date_import_utc, source_system,
+         load_timestamp_utc AS sys_start_time, CAST(NULL AS TIMESTAMPTZ) AS sys_end_time
+  FROM staging_loads WHERE item_key IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY load_timestamp_utc, trim(item_key, ' ')) = 1),
+lab AS (
+  SELECT *, CASE WHEN lag(sys_start_time) OVER w IS NULL THEN 'new'
+                 WHEN coalesce(item_name, '') <> coalesce(lag(item_name) OVER w, '')
+                   OR coalesce(author, '') <> coalesce(lag(author) OVER w, '')
+                   OR coalesce(department, '') <> coalesce(lag(department) OVER w, '')
+                   OR coalesce(description, '') <> coalesce(lag(description) OVER w, '')
+                   OR coalesce(created_year, -1) <> coalesce(lag(created_year) OVER w, -1) THEN 'changed'
+                 ELSE 'unchanged' END AS change
+  FROM prep WINDOW w AS (PARTITION BY item_key ORDER BY sys_start_time)),
+ver AS (
+  SELECT item_key, item_name, author, created_year, department, description, date_import_utc, source_system,
+         sys_start_time, lead(sys_start_time) OVER (PARTITION BY item_key ORDER BY sys_start_time) AS sys_end_time
+  FROM lab WHERE change <> 'unchanged')
+"""
+
+OPEN_VERSIONS_SQL = "WITH " + _HISTORY_CTES + """
+SELECT * FROM prep WHERE sys_start_time = (SELECT max(load_timestamp_utc) FROM staging_loads)
+"""
+
+UPSERT_CURRENT_SQL = "WITH " + _HISTORY_CTES + "SELECT * FROM ver WHERE sys_end_time IS NULL"
+
+APPLY_VERSIONS_SQL = "WITH " + _HISTORY_CTES + "SELECT * FROM ver"
+
+DETECT_CHANGES_SQL = "WITH " + _HISTORY_CTES + """
+SELECT item_key, change FROM lab WHERE sys_start_time = (SELECT max(load_timestamp_utc) FROM staging_loads)
+"""
+
+CHANGE_COUNTS_PER_LOAD_SQL = "WITH " + _HISTORY_CTES + """,
+loads AS (SELECT DISTINCT load_timestamp_utc FROM staging_loads),
+per AS (SELECT sys_start_time AS load_timestamp_utc, count(*) FILTER (WHERE change = 'new') AS new_keys,
+               count(*) FILTER (WHERE change = 'changed') AS changed_keys,
+               count(*) FILTER (WHERE change = 'unchanged') AS unchanged_keys
+        FROM lab GROUP BY 1),
+q AS (SELECT load_timestamp_utc, count(*) AS quarantined_keys FROM (
+        SELECT load_timestamp_utc, trim(item_key, ' ') AS k FROM staging_loads WHERE item_key IS NOT NULL
+        GROUP BY 1, 2 HAVING count(*) > 1) GROUP BY 1),
+j AS (SELECT l.load_timestamp_utc, coalesce(new_keys, 0) AS new_keys, coalesce(changed_keys, 0) AS changed_keys,
+             coalesce(unchanged_keys, 0) AS unchanged_keys, coalesce(quarantined_keys, 0) AS quarantined_keys
+      FROM loads l LEFT JOIN per USING (load_timestamp_utc) LEFT JOIN q USING (load_timestamp_utc))
+SELECT load_timestamp_utc, new_keys, changed_keys, unchanged_keys,
+       coalesce(sum(new_keys) OVER (ORDER BY load_timestamp_utc ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         - changed_keys - unchanged_keys AS absent_keys,
+       quarantined_keys
+FROM j
+"""
+
+RETIRE_WITHDRAWN_SQL = "WITH " + _HISTORY_CTES + """,
+cur AS (SELECT * FROM ver WHERE sys_end_time IS NULL),
+w AS (SELECT DISTINCT trim(item_key, ' ') AS item_key, withdrawn_at FROM withdrawals),
+e AS (SELECT cur.item_key, min(w.withdrawn_at) AS retire_at FROM cur JOIN w
+        ON cur.item_key = w.item_key AND w.withdrawn_at >= cur.sys_start_time GROUP BY cur.item_key)
+SELECT cur.item_key, item_name, author, created_year, department, description, date_import_utc, source_system,
+       sys_start_time, e.retire_at AS sys_end_time
+FROM cur JOIN e ON cur.item_key = e.item_key
+"""
+
+# Loads and withdrawals as one event sequence per key; a withdrawal applies after a load at the same instant.
+_REPLAY_CTES = _HISTORY_CTES + """,
+ev AS (
+  SELECT item_key, item_name, author, created_year, department, description, date_import_utc, source_system,
+         sys_start_time AS t, 0 AS kind FROM prep
+  UNION ALL
+  SELECT DISTINCT trim(item_key, ' '), NULL, NULL, NULL, NULL, NULL, NULL, NULL, withdrawn_at, 1 FROM withdrawals),
+evl AS (
+  SELECT *, lag(kind) OVER w AS pk,
+         CASE WHEN lag(kind) OVER w IS NULL OR lag(kind) OVER w = 1 THEN 'new'
+              WHEN coalesce(item_name, '') <> coalesce(lag(item_name) OVER w, '')
+                OR coalesce(author, '') <> coalesce(lag(author) OVER w, '')
+                OR coalesce(department, '') <> coalesce(lag(department) OVER w, '')
+                OR coalesce(description, '') <> coalesce(lag(description) OVER w, '')
+                OR coalesce(created_year, -1) <> coalesce(lag(created_year) OVER w, -1) THEN 'changed'
+              ELSE 'unchanged' END AS change
+  FROM ev WINDOW w AS (PARTITION BY item_key ORDER BY t, kind)),
+eff AS (SELECT *, lead(t) OVER (PARTITION BY item_key ORDER BY t, kind) AS next_t FROM evl
+        WHERE (kind = 0 AND change <> 'unchanged') OR (kind = 1 AND pk = 0)),
+rep AS (SELECT item_key, item_name, author, created_year, department, description, date_import_utc, source_system,
+               t AS sys_start_time, next_t AS sys_end_time FROM eff WHERE kind = 0)
+"""
+
+HISTORY_REPLAY_SQL = "WITH " + _REPLAY_CTES + "SELECT * FROM rep"
+
+HISTORY_BACKFILL_SQL = HISTORY_REPLAY_SQL
+
+AS_OF_SNAPSHOT_SQL = "WITH " + _REPLAY_CTES + """
+SELECT * FROM rep WHERE sys_start_time <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+  AND (sys_end_time IS NULL OR TIMESTAMPTZ '2025-04-01 00:00:00+00' < sys_end_time)
+"""
