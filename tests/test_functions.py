@@ -114,3 +114,20 @@ def test_flag_rates_and_distinct_counts(spark):
     div = reports.diversity_by(df, "department", "object_type", "object_types").first()
     assert div["object_types"] == 3
     assert df.select(F.count_distinct("object_type")).first()[0] == 2
+
+
+def test_not_in_outside_and_differs(spark):
+    from vitrine.functions import differs, not_in, outside
+    df = spark.createDataFrame([("a", 5, None), ("z", -4000, ""), (None, None, "x")], "r string, y long, s string")
+    rows = df.select(not_in("r", ["a", "b"]).alias("n"), outside("y", -3000, 2025).alias("o"),
+                     differs("s", F.lit(""), "").alias("d")).collect()
+    assert [tuple(r) for r in rows] == [(False, False, False), (True, True, False), (None, None, True)]
+
+
+def test_first_rows_and_not_future(spark):
+    from vitrine.operators.quality import check_not_future
+    from vitrine.operators.reports import first_rows
+    df = spark.createDataFrame([(3, "2999"), (1, "1900-01-01"), (2, "vers 2100"), (4, "2025-6-2")], "i int, c string")
+    assert [r["i"] for r in first_rows(df, 2, ["i"]).collect()] == [1, 2]
+    late = check_not_future(df, "c", dt.date(2025, 6, 1)).collect()
+    assert sorted(r["i"] for r in late) == [3, 4]

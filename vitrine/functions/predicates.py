@@ -18,6 +18,15 @@ def outside(col, lo, hi) -> Column:
     return ~as_col(col).between(lo, hi)
 
 
+def not_in(col, values) -> Column:
+    """Negated membership in a short literal list; NULL on NULL input.
+
+    For a large domain, join against a domain table instead (see
+    ``vitrine.operators.quality.with_domain_flag``).
+    """
+    return ~as_col(col).isin(list(values))
+
+
 def differs(a, b, sentinel) -> Column:
     """Inequality after NULL is replaced by a sentinel; never NULL."""
     return F.coalesce(as_col(a), F.lit(sentinel)) != F.coalesce(as_col(b), F.lit(sentinel))

@@ -79,9 +79,10 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], count_name: str
     return grouped.select(*out)
 
 
-def lookup_ignore_case(df: DataFrame, col: str, value: str, cols: list[str]) -> DataFrame:
-    """Rows whose lower-cased column equals a lower-case value; accents and spaces matter."""
-    return df.where(F.lower(F.col(col)) == F.lit(value)).select(*cols)
+def lookup_ignore_case(df: DataFrame, col: str, value, cols: list[str]) -> DataFrame:
+    """Rows whose lower-cased column equals a lower-case value (text or Column); accents and spaces matter."""
+    wanted = F.lit(value) if isinstance(value, str) else value
+    return df.where(F.lower(F.col(col)) == wanted).select(*cols)
 
 
 def with_code_prefix(df: DataFrame, code: str, name: str, n: int = 2) -> DataFrame:

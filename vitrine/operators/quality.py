@@ -134,6 +134,15 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
+def check_not_future(df: DataFrame, col: str, today) -> DataFrame:
+    """Rows whose text reads as a date after ``today`` (a bare year reads as 1 January).
+
+    Text that does not read as a date passes.
+    """
+    from vitrine.functions import date_or_bare_year
+    return df.where(date_or_bare_year(col) > F.lit(today))
+
+
 def test_verdicts(df: DataFrame, tests: dict) -> DataFrame:
     """Failing-row count and verdict per named test predicate, in one scan."""
     counts = df.agg(*[F.count_if(pred).alias(name) for name, pred in tests.items()])

@@ -27,6 +27,11 @@ def row_count(df: DataFrame, name: str = "total") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def first_rows(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
+    """The first n rows in an explicit order (each task keeps its own n before merging)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def count_by(df: DataFrame, key, name: str = "records", keep_null: bool = True) -> DataFrame:
     """Rows per value of a column or expression; NULL is one group unless dropped."""
     key = as_col(key)
