@@ -46,3 +46,18 @@ def test_analysis_report_document(spark, sf001):
                   key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))[:3]
     assert [(t["region"], t["records"]) for t in doc["regions"]["top_3"]] == want
     assert doc["images"]["with_image"] == cr.image_rate_overall(spark, sf001).first()["with_image"]
+
+
+def test_cleaning_run_reports_rows_per_step(spark, odd):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.catalogue_quality import clean_catalogue
+    df = catalogue(spark, odd)
+    run = clean_catalogue(df)
+    kept = run.rows.count()
+    total = df.count()
+    titled = df.where(F.col("title").isNotNull()).count()
+    report = {r["step"]: r for r in run.report()}
+    assert report["drop_missing_title"]["before"] == total and report["drop_missing_title"]["after"] == titled
+    step = report["keep_first_per_title_museum"]
+    assert (step["before"], step["after"], step["removed"]) == (titled, kept, titled - kept)

@@ -51,13 +51,15 @@ def test_folder_stream_scenario(spark):
     latest = VersionedTable(spark, base, "latest", fresh=True)
     folder_feed.start_running_counts(spark, landing, counts, f"{base}/ck_counts").awaitTermination()
     folder_feed.start_upsert_latest(spark, landing, latest, f"{base}/ck_latest").awaitTermination()
+    for q in folder_feed.start_split(spark, landing, f"{base}/target", f"{base}/rejects", f"{base}/ck_split"):
+        q.awaitTermination()
 
-    rows = folder_feed.target_rows(folder_feed.read_landing(spark, landing))
+    rows = folder_feed.read_table(spark, f"{base}/target", folder_feed.TARGET_SCHEMA)
     assert rows.count() == 13
     b = rows.where(F.col("item_key") == f"{20:011d}").first()
     assert b["city"] is None and "source_url" not in rows.columns
     rejects = {(r["file_name"], r["position"], r["kind"])
-               for r in folder_feed.reject_rows(folder_feed.read_landing(spark, landing)).collect()}
+               for r in folder_feed.read_table(spark, f"{base}/rejects", folder_feed.REJECT_SCHEMA).collect()}
     assert rejects == {("c.json", 2, "record"), ("d.json", None, "file")}
     per_file = {r["file_name"]: r["row_count"]
                 for r in folder_feed.rows_per_file(folder_feed.read_landing(spark, landing)).collect()}
@@ -70,7 +72,9 @@ def test_folder_stream_scenario(spark):
     folder_feed.start_ingest(spark, folder, landing, f"{base}/ck", archive).awaitTermination()
     folder_feed.start_running_counts(spark, landing, counts, f"{base}/ck_counts").awaitTermination()
     folder_feed.start_upsert_latest(spark, landing, latest, f"{base}/ck_latest").awaitTermination()
-    rows = folder_feed.target_rows(folder_feed.read_landing(spark, landing))
+    for q in folder_feed.start_split(spark, landing, f"{base}/target", f"{base}/rejects", f"{base}/ck_split"):
+        q.awaitTermination()
+    rows = folder_feed.read_table(spark, f"{base}/target", folder_feed.TARGET_SCHEMA)
     assert rows.count() == 23
     region_counts = {r["region"]: r["records"] for r in counts.read().collect()}
     want = {}

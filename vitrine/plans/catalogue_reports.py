@@ -16,6 +16,12 @@ from vitrine.operators import reports
 from vitrine.sources.tables import catalogue
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Publish a result under a SQL name (replacing any earlier definition) and read it through that name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def records_per_region(spark: SparkSession, root: str) -> DataFrame:
     """Records per exact region value, the missing region included."""
     return reports.count_by(catalogue(spark, root), "region")
@@ -129,7 +135,8 @@ SELECT region, records, ((20000 * records + total) // (2 * total)) / 100.0 AS pe
 
 def author_presence_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Per known department: records, without and with an author, percent with one."""
-    return reports.presence_by(catalogue(spark, root), "department", "author")
+    result = reports.presence_by(catalogue(spark, root), "department", "author")
+    return published(result, "author_presence_by_department")
 
 
 AUTHOR_PRESENCE_BY_DEPARTMENT_SQL = """
@@ -157,8 +164,8 @@ FROM (SELECT region, sum(length(description)) AS len, count(description) AS desc
 
 def region_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per known region: records, distinct departments and authors, described records, mean length."""
-    return reports.group_profile(catalogue(spark, root), "region",
-                                 {"departments": "department", "authors": "author"}, "description")
+    return published(reports.group_profile(catalogue(spark, root), "region",
+                                 {"departments": "department", "authors": "author"}, "description"), "region_profile")
 
 
 REGION_PROFILE_SQL = """
@@ -173,7 +180,8 @@ FROM (SELECT region, count(*) AS records, count(DISTINCT department) AS departme
 
 def top_authors_per_region(spark: SparkSession, root: str) -> DataFrame:
     """Five most frequent authors of each known region, with counts and ranks."""
-    return reports.top_n_per_group(catalogue(spark, root), "region", "author", 5)
+    result = reports.top_n_per_group(catalogue(spark, root), "region", "author", 5)
+    return published(result, "top_authors_per_region")
 
 
 TOP_AUTHORS_PER_REGION_SQL = """
@@ -187,7 +195,8 @@ QUALIFY rank <= 5
 
 def description_length_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Records per description-length bucket (0 = none, then <50, <100, <200, <500, more)."""
-    return reports.length_histogram(catalogue(spark, root), "description")
+    result = reports.length_histogram(catalogue(spark, root), "description")
+    return published(result, "description_length_buckets")
 
 
 DESCRIPTION_LENGTH_BUCKETS_SQL = """

@@ -81,9 +81,12 @@ PUBLISHED_REPORTS = {
 
 
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
-    """Publish four staging reports and the model under SQL names; row count per name via SQL."""
-    for name, job in PUBLISHED_REPORTS.items():
-        job(spark, root).createOrReplaceTempView(name)
+    """Publish four staging reports and the model under SQL names; row count per name via SQL.
+
+    Each report job publishes its own view; the counts are read back through the SQL names.
+    """
+    for job in PUBLISHED_REPORTS.values():
+        job(spark, root)
     cleaned_model(spark, root)
     names = list(PUBLISHED_REPORTS) + [MODEL_VIEW]
     return spark.sql(" UNION ALL ".join(

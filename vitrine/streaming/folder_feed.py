@@ -7,10 +7,11 @@ element to a Parquet table through the exactly-once file sink: good records
 not a valid JSON array (``file``) and empty arrays (``empty``). A bad file
 never stops the stream. Processed files are moved to an archive folder.
 
-Everything downstream reads the landing table: the target rows, the rejects
-and the rows per file are views over it, and the running counts and the
-keyed latest-record table are streaming queries that read it as a stream
-with their own checkpoints, so restarts neither lose nor repeat rows.
+Everything downstream reads the landing table as a stream with its own
+checkpoint, so restarts neither lose nor repeat rows: the target table (the
+nine fields of each good record) and the reject table are file-sink streams,
+the running counts and the keyed latest-record table are stateful or
+merging streams; rows per file is an aggregation of the landing table.
 """
 
 from __future__ import annotations
@@ -79,6 +80,27 @@ def start_ingest(spark: SparkSession, folder: str, landing: str, checkpoint: str
     return writer.start()
 
 
+TARGET_SCHEMA = RECORD_SCHEMA
+REJECT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("position", T.IntegerType()),
+                              T.StructField("kind", T.StringType())])
+
+
+def start_split(spark: SparkSession, landing: str, target: str, rejects: str, checkpoint: str) -> list[StreamingQuery]:
+    """Append good records to the target table and rejects to the reject table (one file sink each)."""
+    stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing)
+    queries = []
+    for frame, path, name in ((target_rows(stream), target, "target"), (reject_rows(stream), rejects, "rejects")):
+        queries.append(frame.writeStream.format("parquet").option("path", path)
+                       .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
+                       .trigger(availableNow=True).start())
+    return queries
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A file-sink table as committed (only files recorded in its sink log)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The landing table as committed by the file sink."""
     return spark.read.schema(LANDING_SCHEMA).parquet(landing)
