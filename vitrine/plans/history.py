@@ -73,7 +73,8 @@ def replay(store: HistoryStore, staging_rows: DataFrame, withdrawal_rows: DataFr
     prepared_path = f"{store.base}/_prepared/{_micros(pending[0])}"
     (prepared.withColumn("_load", F.unix_micros(F.col(history.START)))
      .write.mode("overwrite").partitionBy("_load").parquet(prepared_path))
-    staged = spark.read.parquet(prepared_path)
+    staged = spark.read.schema(T.StructType(VERSION_SCHEMA.fields + [T.StructField("_load", T.LongType())])).parquet(
+        prepared_path)
     for t in pending:
         i = times.index(t)
         batch = None
