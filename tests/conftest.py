@@ -15,7 +15,7 @@ def data_root(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "vitrine-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "vitrine-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="vitrine-tests-")
         session.conf.set("spark.checkpoint.dir", folder)

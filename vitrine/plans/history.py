@@ -110,8 +110,7 @@ def retire_withdrawn(spark: SparkSession, root: str) -> DataFrame:
     the archive of the same store.
     """
     store = replay(new_store(spark, "history_retire"), staging(spark, root))
-    before = store.commits()[-1]["applied_through"]
-    store.apply(None, None, withdrawals(spark, root), applied_through=before)
+    store.apply(None, None, withdrawals(spark, root), applied_through=store.applied_through())
     last = store.commits()[-1]["path"]
     return (store._read([last]).where(F.col("state") == "closed").select(*history.VERSION_COLUMNS))
 

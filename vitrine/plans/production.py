@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import warehouse
@@ -90,7 +90,7 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
 
     Width violations block publishing and leave the previous version in
     place; rows of repeated trimmed keys are quarantined. Staging and
-    production row counts are observed during the write and logged.
+    production row counts are logged.
     """
     load = warehouse.latest_load(staging(spark, root))
     candidates = warehouse.production_candidates(load, CURRENT_YEAR, warehouse.build_dimension(load))
@@ -101,13 +101,11 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
         raise ContractViolation(f"production constraints violated: {blocking}")
     if checks.get("duplicate_key"):
         log.warning("%d trimmed keys repeated in the load are quarantined", checks["duplicate_key"])
-    staged, published = Observation("staged"), Observation("published")
-    observed_load = load.observe(staged, F.count(F.lit(1)).alias("rows"))
-    rows = warehouse.without_repeated_keys(
-        warehouse.production_candidates(observed_load, CURRENT_YEAR, warehouse.build_dimension(load)))
-    target.publish(rows.observe(published, F.count(F.lit(1)).alias("rows")))
-    log.info("staging rows %s, production rows %s", staged.get.get("rows"), published.get.get("rows"))
-    return target.read()
+    target.publish(warehouse.without_repeated_keys(candidates))
+    production = target.read()
+    # Both counts come from Parquet footers: no column is read.
+    log.info("staging rows %d, production rows %d", load.count(), production.count())
+    return production
 
 
 def promote_to_production(spark: SparkSession, root: str) -> DataFrame:

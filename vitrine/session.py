@@ -59,3 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused location under the shared folder."""
     return f"{shared_dir(spark)}/vitrine/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def observed_rows(observation, fallback) -> int:
+    """The row count an ``Observation`` collected during a write, or a count of ``fallback``.
+
+    Spark removes operators over inputs it proves empty, and with them the
+    observation; the fallback count then runs (and is cheap, being empty).
+    """
+    try:
+        value = observation.get.get("rows")
+    except Exception:
+        value = None
+    return value if value is not None else fallback.count()
