@@ -89,8 +89,13 @@ def replay(store: HistoryStore, staging_rows: DataFrame, withdrawal_rows: DataFr
     return store
 
 
+CURRENT_VIEW, ARCHIVE_VIEW = "catalogue_current", "catalogue_archive"
+
+
 def new_store(spark: SparkSession, name: str) -> HistoryStore:
-    return HistoryStore(spark, scratch_path(spark, name), VERSION_SCHEMA, fresh=True)
+    """A fresh store whose commits publish the ``catalogue_current`` and ``catalogue_archive`` views."""
+    return HistoryStore(spark, scratch_path(spark, name), VERSION_SCHEMA, fresh=True,
+                        names=(CURRENT_VIEW, ARCHIVE_VIEW))
 
 
 def upsert_current(spark: SparkSession, root: str) -> DataFrame:

@@ -8,22 +8,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "vitrine",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "vitrine",
+                  shuffle_partitions: int | None = 8, partition_bytes: str = "128m",
+                  extra: dict | None = None) -> SparkSession:
     """A session tuned for the catalogue jobs.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time, which matters because a few regions and one museum
-    hold a large share of all records.
+    ``partition_bytes`` sizes both scan splits and the shuffle partitions
+    adaptive execution aims for, so a task's input fits executor memory
+    however large the tables grow. ``shuffle_partitions`` is the initial
+    shuffle width: keep it near the core count locally; on a cluster pass
+    ``None`` to start wide (4096) and let adaptive execution coalesce small
+    partitions and split skewed ones (a few regions and one museum hold a
+    large share of all records). ``master=None`` leaves the master to
+    ``spark-submit``.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or 4096))
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )

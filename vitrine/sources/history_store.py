@@ -35,11 +35,17 @@ class StaleLoadError(RuntimeError):
 
 
 class HistoryStore:
-    def __init__(self, spark: SparkSession, base: str, schema: StructType, fresh: bool = False):
-        """Open the store at ``base``; ``fresh`` promises the folder is new, skipping the commit scan."""
+    def __init__(self, spark: SparkSession, base: str, schema: StructType, fresh: bool = False,
+                 names: tuple[str, str] | None = None):
+        """Open the store at ``base``; ``fresh`` promises the folder is new, skipping the commit scan.
+
+        With ``names`` (current, archive), each commit republishes the two
+        tables under those SQL names.
+        """
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self.names = names
         self._log = [] if fresh else None
 
     def _read(self, paths: list[str]) -> DataFrame:
@@ -89,6 +95,9 @@ class HistoryStore:
             F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("committed_at"))
         commit.write.mode("errorifexists").json(f"{self.base}/_commits/v{version:08d}")
         self._log.append({"version": version, "path": path, "applied_through": applied_through})
+        if self.names:
+            self.current().createOrReplaceTempView(self.names[0])
+            self.archive().createOrReplaceTempView(self.names[1])
         return path
 
     def backfill(self, versions: DataFrame, applied_through) -> str:
