@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions import char_length, is_signed_integer_text, percent, trim_spaces
+from vitrine.functions import char_length, date_or_bare_year, is_signed_integer_text, percent, trim_spaces
 
 ANOMALY_RULES = ("missing_key", "bad_date", "unknown_region", "short_description")
 
@@ -139,7 +139,6 @@ def check_not_future(df: DataFrame, col: str, today) -> DataFrame:
 
     Text that does not read as a date passes.
     """
-    from vitrine.functions import date_or_bare_year
     return df.where(date_or_bare_year(col) > F.lit(today))
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import char_length, percent, percent_text, rounded_mean
+from vitrine.functions import char_length, percent_text, rounded_mean
 from vitrine.operators import reports
+from vitrine.operators.quality import duplicate_keys, joint_missing
 from vitrine.sources.tables import catalogue
 
 
@@ -288,7 +289,6 @@ FROM catalogue_records""" for f in ["item_key", "author", "description"])
 
 def joint_missing_author_description(spark: SparkSession, root: str) -> DataFrame:
     """Records missing an author, a description or both, and the percent missing both."""
-    from vitrine.operators.quality import joint_missing
     return joint_missing(catalogue(spark, root), "author", "description")
 
 
@@ -304,7 +304,6 @@ FROM (SELECT count(*) AS total, count(*) FILTER (WHERE author IS NULL) AS withou
 
 def duplicate_item_keys(spark: SparkSession, root: str) -> DataFrame:
     """Untrimmed item keys held by more than one record, with their counts."""
-    from vitrine.operators.quality import duplicate_keys
     return duplicate_keys(catalogue(spark, root), ["item_key"])
 
 

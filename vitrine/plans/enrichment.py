@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType, TimestampType)
 
-from vitrine.functions import RunClock, percent, title_case
+from vitrine.functions import RunClock, percent, strict_date, title_case
 from vitrine.operators import cleaning, reports
 from vitrine.session import scratch_path
 from vitrine.sources.tables import catalogue
@@ -105,7 +105,6 @@ WHERE updated > DATE '2025-05-01'
 
 def update_freshness_stats(spark: SparkSession, root: str) -> DataFrame:
     """Invalid or missing update dates, earliest and latest, and records after the cutoff."""
-    from vitrine.functions import strict_date
     d = strict_date("updated_text")
     after = F.count_if(d > F.lit(UPDATE_CUTOFF))
     return (catalogue(spark, root)
@@ -152,7 +151,6 @@ ANALYSIS_REPORT_SCHEMA = StructType([
 
 def _ordered_top(df: DataFrame, order, fields: list[str], k: int = 3):
     """The first k rows in an order, as one ordered array of structs (a scalar subquery)."""
-    from pyspark.sql import Window
     top = df.orderBy(*order).limit(k).withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
     arr = top.agg(F.sort_array(F.collect_list(F.struct("_rank", *fields))).alias("a"))
     return arr.select(F.transform("a", lambda x: F.struct(*[x[f].alias(f) for f in fields]))).scalar()
