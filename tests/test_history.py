@@ -147,3 +147,12 @@ def test_check_periods_finds_each_kind(spark):
 
 def test_valid_history_has_no_broken_periods(spark, odd):
     assert jobs.check_history_periods(spark, odd).count() == 0
+
+
+def test_as_of_table_function_with_and_without_key(spark, scenario):
+    st, wd = scenario
+    versions = jobs.replay(jobs.new_store(spark, "t_asof"), st, wd).versions()
+    jobs.register_as_of(spark, versions)
+    assert spark.sql("SELECT * FROM catalogue_as_of(TIMESTAMP '2025-02-01 00:00:00+00:00')").count() == 6
+    rows = spark.sql("SELECT author FROM catalogue_as_of(TIMESTAMP '2025-01-15 00:00:00+00:00', 'b')").collect()
+    assert [r["author"] for r in rows] == ["X"]

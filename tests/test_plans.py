@@ -56,8 +56,10 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(department)]" in text
 
 
-def test_dimension_join_is_broadcast(spark, sf001):
-    text = plan(production.production_records_by_region(spark, sf001))
+@pytest.mark.parametrize("job", [production.production_records_by_region, production.region_attach_dimension,
+                                 catalogue_quality.flag_anomalies])
+def test_dimension_join_is_broadcast(spark, sf001, job):
+    text = plan(job(spark, sf001))
     assert "BroadcastHashJoin" in text
 
 

@@ -185,15 +185,16 @@ VERSIONS_VIEW = "catalogue_versions"
 
 
 def register_as_of(spark: SparkSession, versions: DataFrame) -> None:
-    """Publish versions as a view and a SQL table function ``catalogue_as_of(ts)``."""
+    """Publish versions as a view and a SQL table function ``catalogue_as_of(ts [, key])``."""
     versions.createOrReplaceTempView(VERSIONS_VIEW)
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {AS_OF_FUNCTION}(at TIMESTAMP)
+        CREATE OR REPLACE TEMPORARY FUNCTION {AS_OF_FUNCTION}(at TIMESTAMP, key STRING DEFAULT NULL)
         RETURNS TABLE (item_key STRING, item_name STRING, author STRING, created_year INT, department STRING,
                        description STRING, date_import_utc TIMESTAMP, source_system STRING,
                        sys_start_time TIMESTAMP, sys_end_time TIMESTAMP)
         RETURN SELECT * FROM {VERSIONS_VIEW}
-               WHERE sys_start_time <= at AND (sys_end_time IS NULL OR at < sys_end_time)""")
+               WHERE sys_start_time <= at AND (sys_end_time IS NULL OR at < sys_end_time)
+                 AND (key IS NULL OR item_key = key)""")
 
 
 def as_of_snapshot(spark: SparkSession, root: str) -> DataFrame:
