@@ -18,9 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from vitrine.operators import history
+from vitrine.sources.paths import exists
 
 _COMMIT_SCHEMA = "version long, path string, applied_through timestamp, committed_at string"
 
@@ -56,10 +56,9 @@ class HistoryStore:
     def commits(self) -> list[dict]:
         """Committed steps in order. Read once; this process is the only writer afterwards."""
         if self._log is None:
-            try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.base}/_commits/*").collect()
-            except AnalysisException:
-                rows = []
+            pattern = f"{self.base}/_commits/*"
+            rows = (self.spark.read.schema(_COMMIT_SCHEMA).json(pattern).collect()
+                    if exists(self.spark, pattern) else [])
             self._log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return list(self._log)
 
