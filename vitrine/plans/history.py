@@ -1,10 +1,11 @@
 """Catalogue history jobs: open versions, upserts, versioning, withdrawals, as-of queries.
 
-The replay jobs apply the staging loads in time order through a
-``HistoryStore``, one committed step per load (with the withdrawals that
-follow it), exactly as the daily job does; a stopped replay resumes after
-its last committed step. Change labels and per-load counts are derived in
-one pass with window functions partitioned by key.
+The replay jobs keep history in a ``HistoryStore``: an empty store is filled
+in one job by the window backfill; a store that already holds history takes
+each new load (with the withdrawals that follow it) as one committed step,
+as the daily job does, and a stopped replay resumes after its last
+committed step. Change labels and per-load counts are derived in one pass
+with window functions partitioned by key.
 """
 
 from __future__ import annotations
@@ -116,8 +117,7 @@ def retire_withdrawn(spark: SparkSession, root: str) -> DataFrame:
     """
     store = replay(new_store(spark, "history_retire"), staging(spark, root))
     store.apply(None, None, withdrawals(spark, root), applied_through=store.applied_through())
-    last = store.commits()[-1]["path"]
-    return (store._read([last]).where(F.col("state") == "closed").select(*history.VERSION_COLUMNS))
+    return store.closed_by_last_step()
 
 
 def history_replay(spark: SparkSession, root: str) -> DataFrame:

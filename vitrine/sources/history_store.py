@@ -80,6 +80,19 @@ class HistoryStore:
         return (self._read([c["path"] for c in commits]).where(F.col("state") == "closed")
                 .select(*history.VERSION_COLUMNS))
 
+    def current_at(self, commit: dict) -> DataFrame:
+        """The current table as committed by one step (an element of ``commits()``)."""
+        return (self._read([commit["path"]]).where(F.col("state") == "current")
+                .select(*history.VERSION_COLUMNS))
+
+    def closed_by_last_step(self) -> DataFrame:
+        """Versions closed by the most recent committed step only."""
+        commits = self.commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return (self._read([commits[-1]["path"]]).where(F.col("state") == "closed")
+                .select(*history.VERSION_COLUMNS))
+
     def versions(self) -> DataFrame:
         return self.current().unionByName(self.archive())
 
