@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from vitrine.session import build_session  # noqa: E402
-
 
 def data_root(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
@@ -15,6 +13,8 @@ def data_root(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from vitrine.session import build_session
+
     session = build_session("local[4]", "vitrine-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="vitrine-tests-")
