@@ -156,3 +156,27 @@ def test_as_of_table_function_with_and_without_key(spark, scenario):
     assert spark.sql("SELECT * FROM catalogue_as_of(TIMESTAMP '2025-02-01 00:00:00+00:00')").count() == 6
     rows = spark.sql("SELECT author FROM catalogue_as_of(TIMESTAMP '2025-01-15 00:00:00+00:00', 'b')").collect()
     assert [r["author"] for r in rows] == ["X"]
+
+
+def test_bucketed_store_matches_and_does_not_shuffle_current(spark, scenario):
+    import contextlib
+    import io
+
+    from vitrine.sources.history_store import HistoryStore
+    from vitrine.session import scratch_path
+    st, wd = scenario
+    plain = jobs.replay(jobs.new_store(spark, "t_plain"), st, wd, stepwise=True).versions()
+    store = HistoryStore(spark, scratch_path(spark, "t_bucketed"), jobs.VERSION_SCHEMA, fresh=True, buckets=4)
+    bucketed = jobs.replay(store, st, wd, stepwise=True)
+    versions = bucketed.versions()
+    assert plain.exceptAll(versions).count() == 0 and versions.exceptAll(plain).count() == 0
+    step, _ = history.apply_load(bucketed.current(), history.prepare_loads(st).limit(3), T3)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        step.explain()
+    text = out.getvalue()
+    assert "Exchange hashpartitioning(_i_item_key" in text
+    assert "Exchange hashpartitioning(_c_item_key" not in text
+    # A new handle on the same folder (as after a restart) registers the tables again.
+    reopened = HistoryStore(spark, store.base, jobs.VERSION_SCHEMA, buckets=4)
+    assert reopened.current().exceptAll(bucketed.current()).count() == 0

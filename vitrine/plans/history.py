@@ -93,10 +93,14 @@ def replay(store: HistoryStore, staging_rows: DataFrame, withdrawal_rows: DataFr
 CURRENT_VIEW, ARCHIVE_VIEW = "catalogue_current", "catalogue_archive"
 
 
-def new_store(spark: SparkSession, name: str) -> HistoryStore:
-    """A fresh store whose commits publish the ``catalogue_current`` and ``catalogue_archive`` views."""
+def new_store(spark: SparkSession, name: str, buckets: int | None = None) -> HistoryStore:
+    """A fresh store whose commits publish the ``catalogue_current`` and ``catalogue_archive`` views.
+
+    ``buckets`` keeps each version bucketed by key, for daily steps over a
+    large current table (see ``HistoryStore``).
+    """
     return HistoryStore(spark, scratch_path(spark, name), VERSION_SCHEMA, fresh=True,
-                        names=(CURRENT_VIEW, ARCHIVE_VIEW))
+                        names=(CURRENT_VIEW, ARCHIVE_VIEW), buckets=buckets)
 
 
 def upsert_current(spark: SparkSession, root: str) -> DataFrame:

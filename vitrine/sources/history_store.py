@@ -36,17 +36,23 @@ class StaleLoadError(RuntimeError):
 
 class HistoryStore:
     def __init__(self, spark: SparkSession, base: str, schema: StructType, fresh: bool = False,
-                 names: tuple[str, str] | None = None):
+                 names: tuple[str, str] | None = None, buckets: int | None = None):
         """Open the store at ``base``; ``fresh`` promises the folder is new, skipping the commit scan.
 
         With ``names`` (current, archive), each commit republishes the two
-        tables under those SQL names.
+        tables under those SQL names. With ``buckets``, every version is
+        written bucketed by key (``bucketBy``) as a catalog table over its
+        folder: a step's join then reads the current table already
+        partitioned by key and shuffles only the incoming load. Tables of
+        earlier sessions are registered again from their folders.
         """
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
         self.names = names
+        self.buckets = buckets
         self._log = [] if fresh else None
+        self._tables: dict[str, str] = {}
 
     def _read(self, paths: list[str]) -> DataFrame:
         stored = StructType(self.schema.fields + [StructField("version", StringType()),
@@ -66,11 +72,28 @@ class HistoryStore:
         commits = self.commits()
         return commits[-1]["applied_through"] if commits else None
 
+    def _bucketed_table(self, path: str) -> str:
+        """The catalog table over a bucketed version folder, registered again if this session lacks it."""
+        name = self._tables.get(path)
+        if name is None or not self.spark.catalog.tableExists(name):
+            name = f"vitrine_history_{uuid.uuid4().hex[:12]}"
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}, state STRING) USING parquet PARTITIONED BY (state) "
+                           f"CLUSTERED BY ({history.KEY}) SORTED BY ({history.KEY}) INTO {self.buckets} BUCKETS "
+                           f"LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self._tables[path] = name
+        return name
+
     def current(self) -> DataFrame:
         commits = self.commits()
         if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return (self._read([commits[-1]["path"]]).where(F.col("state") == "current")
+        path = commits[-1]["path"]
+        if self.buckets:
+            table = self.spark.table(self._bucketed_table(path))
+            return table.where(F.col("state") == "current").select(*history.VERSION_COLUMNS)
+        return (self._read([path]).where(F.col("state") == "current")
                 .select(*history.VERSION_COLUMNS))
 
     def archive(self) -> DataFrame:
@@ -100,7 +123,13 @@ class HistoryStore:
         commits = self.commits()
         version = commits[-1]["version"] + 1 if commits else 1
         path = f"{self.base}/version={version:08d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").partitionBy("state").parquet(path)
+        if self.buckets:
+            name = f"vitrine_history_{uuid.uuid4().hex[:12]}"
+            (out.write.mode("errorifexists").partitionBy("state").bucketBy(self.buckets, history.KEY)
+             .sortBy(history.KEY).option("path", path).saveAsTable(name))
+            self._tables[path] = name
+        else:
+            out.write.mode("errorifexists").partitionBy("state").parquet(path)
         commit = self.spark.range(1).select(
             F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
             F.lit(applied_through).cast("timestamp").alias("applied_through"),
