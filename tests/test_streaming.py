@@ -84,3 +84,30 @@ def test_folder_stream_scenario(spark):
     kept = {r["item_key"]: r for r in latest.read().collect()}
     assert len(kept) == 13 and kept[f"{3:011d}"]["author"] == "new"
     assert "a.json" in os.listdir(os.path.join(archive, folder.lstrip("/")))
+
+
+def test_merge_latest_keeps_the_later_record_and_reads_bucketed_table_without_shuffle(spark):
+    import contextlib
+    import datetime as dt
+    import io
+
+    cols = ["item_key", "arrived_at", "file_name", "position"] + [f for f in FIELDS if f != "item_key"]
+    t1, t2 = dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 2)
+
+    def rows(specs):
+        return spark.createDataFrame(
+            [(k, at, name, pos) + tuple(f"{k}-{name}" for _ in FIELDS[1:]) for k, at, name, pos in specs],
+            ", ".join(f"{c} {'timestamp' if c == 'arrived_at' else 'int' if c == 'position' else 'string'}"
+                      for c in cols))
+
+    base = tempfile.mkdtemp(prefix="vitrine-merge-")
+    table = VersionedTable(spark, base, "latest_t", fresh=True, bucket_by="item_key", buckets=4)
+    table.publish(rows([("a", t1, "f1", 0), ("b", t2, "f2", 3), ("c", t1, "f1", 5)]))
+    incoming = rows([("a", t2, "f0", 0), ("b", t2, "f2", 1), ("d", t1, "f1", 0), ("c", t1, "f1", 6)])
+    merged = folder_feed.merge_latest(table.read(), incoming)
+    got = {r["item_key"]: (r["file_name"], r["position"]) for r in merged.collect()}
+    assert got == {"a": ("f0", 0), "b": ("f2", 3), "c": ("f1", 6), "d": ("f1", 0)}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain()
+    assert "Exchange hashpartitioning(_e_item_key" not in out.getvalue()

@@ -23,12 +23,21 @@ _COMMIT_SCHEMA = "version long, path string, committed_at string"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, base: str, name: str, fresh: bool = False):
-        """Open the table ``name`` under ``base``; ``fresh`` promises the folder is new."""
+    def __init__(self, spark: SparkSession, base: str, name: str, fresh: bool = False,
+                 bucket_by: str | None = None, buckets: int | None = None):
+        """Open the table ``name`` under ``base``; ``fresh`` promises the folder is new.
+
+        With ``bucket_by`` and ``buckets`` every version is written bucketed by
+        that column as a catalog table over its folder, so joins on the column
+        read it without a shuffle; a later session registers it again.
+        """
         self.spark = spark
         self.base = f"{base.rstrip('/')}/{name}"
         self.name = name
+        self.bucket_by = bucket_by
+        self.buckets = buckets
         self._log = [] if fresh else None
+        self._tables: dict[str, str] = {}
 
     def commits(self) -> list[dict]:
         if self._log is None:
@@ -51,7 +60,12 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if self.buckets:
+            table = f"vitrine_{self.name}_{uuid.uuid4().hex[:12]}"
+            writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by).option("path", path).saveAsTable(table)
+            self._tables[path] = table
+        else:
+            writer.parquet(path)
         committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
         commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
                                             F.lit(committed_at).alias("committed_at"))
@@ -65,4 +79,17 @@ class VersionedTable:
         latest = self.latest()
         if latest is None:
             raise LookupError(f"table {self.name} has no committed version under {self.base}")
+        if self.buckets:
+            return self.spark.table(self._bucketed_table(latest["path"]))
         return self.spark.read.parquet(latest["path"])
+
+    def _bucketed_table(self, path: str) -> str:
+        table = self._tables.get(path)
+        if table is None or not self.spark.catalog.tableExists(table):
+            schema = self.spark.read.parquet(path).schema
+            table = f"vitrine_{self.name}_{uuid.uuid4().hex[:12]}"
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({self.bucket_by}) "
+                           f"SORTED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+            self._tables[path] = table
+        return table

@@ -177,19 +177,37 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
         "item_key", *[F.col(f"_last.{c}").alias(c) for c in ORDER_FIELDS + others])
 
 
+def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per key, the row with the greater (arrival, file, position) of two one-row-per-key tables.
+
+    A full outer join on the key: when ``existing`` is bucketed by key, only
+    ``incoming`` is shuffled.
+    """
+    cols = existing.columns
+    e = existing.select(*[F.col(c).alias(f"_e_{c}") for c in cols])
+    i = incoming.select(*[F.col(c).alias(f"_i_{c}") for c in cols])
+    joined = e.join(i, e["_e_item_key"] == i["_i_item_key"], "full_outer")
+    order_e = F.struct(*[F.col(f"_e_{c}") for c in ORDER_FIELDS])
+    order_i = F.struct(*[F.col(f"_i_{c}") for c in ORDER_FIELDS])
+    take_incoming = F.col("_i_item_key").isNotNull() & (F.col("_e_item_key").isNull() | (order_i > order_e))
+    return joined.select(*[F.when(take_incoming, F.col(f"_i_{c}")).otherwise(F.col(f"_e_{c}")).alias(c)
+                           for c in cols])
+
+
 def start_upsert_latest(spark: SparkSession, landing: str, table: VersionedTable, checkpoint: str) -> StreamingQuery:
     """Keep the latest record per trimmed key; each micro-batch merges into a new table version.
 
     The merge keeps the greatest (arrival, file, position) per key, which is
-    idempotent: replaying a batch publishes the same rows again.
+    idempotent: replaying a batch publishes the same rows again. Give the
+    table ``bucket_by="item_key"`` so the merge reads it without a shuffle.
     """
     stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing).where(F.col("kind") == "object")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_per_key(batch)
-        existing = table.latest()
-        if existing is not None:
-            incoming = latest_per_key(spark.read.parquet(existing["path"]).unionByName(incoming))
+        if table.latest() is not None:
+            existing = table.read()
+            incoming = merge_latest(existing, incoming.select(*existing.columns))
         table.publish(incoming)
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
