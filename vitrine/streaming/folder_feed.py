@@ -127,17 +127,36 @@ def _publish_each_batch(table: VersionedTable):
     return publish
 
 
+def _start_with_state_width(spark: SparkSession, state_partitions: int | None, start) -> StreamingQuery:
+    """Start a stateful query with a given number of state partitions.
+
+    The width is read from the session when a query first starts and kept in
+    its checkpoint afterwards, so restarts keep the original width.
+    """
+    if state_partitions is None:
+        return start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_running_counts(spark: SparkSession, landing: str, counts: VersionedTable, checkpoint: str,
-                         key: str = "region") -> StreamingQuery:
+                         key: str = "region", state_partitions: int | None = None) -> StreamingQuery:
     """Running record count per value of ``key``; the state lives in the checkpoint.
 
     Every micro-batch publishes the complete counts as a new version of the
-    counts table, so a replayed batch republishes the same rows.
+    counts table, so a replayed batch republishes the same rows. Size
+    ``state_partitions`` to the number of keys expected (the session's
+    shuffle width by default).
     """
     stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing).where(F.col("kind") == "object")
     agg = stream.groupBy(key).agg(F.count(F.lit(1)).alias("records"))
-    return (agg.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(counts))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _start_with_state_width(spark, state_partitions, lambda: (
+        agg.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(counts))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()))
 
 
 ANOMALY_RULES = ("missing_key", "bad_date", "unknown_region", "short_description")
