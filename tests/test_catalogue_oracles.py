@@ -41,6 +41,9 @@ CASES = [
     (en.incremental_changes, en.INCREMENTAL_CHANGES_SQL),
     (en.update_freshness_stats, en.UPDATE_FRESHNESS_STATS_SQL),
     (en.updates_per_year, en.UPDATES_PER_YEAR_SQL),
+    (en.enrich_catalogue, en.ENRICH_CATALOGUE_SQL),
+    (en.distinct_normalised_regions, en.DISTINCT_NORMALISED_REGIONS_SQL),
+    (en.top_normalised_regions, en.TOP_NORMALISED_REGIONS_SQL),
 ]
 
 

@@ -190,3 +190,30 @@ def analysis_report_document(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "analysis_report")
     write_json_document(record, path)
     return spark.read.schema(ANALYSIS_REPORT_SCHEMA).json(path)
+
+
+def _title_case_sql(col: str) -> str:
+    """DuckDB expression of the title-casing rule: upper after a non-letter, non-digit (or at the start)."""
+    chars = "string_split(" + col + ", '')"
+    return ("array_to_string(list_transform(" + chars + ", lambda ch, i: CASE WHEN i = 1 OR NOT regexp_matches("
+            + chars + r"[i - 1], '[\p{L}\p{N}]') THEN upper(ch) ELSE lower(ch) END), '')")
+
+
+ENRICH_CATALOGUE_SQL = f"""
+SELECT source_file, record_pos, {_FIRST_YEAR_SQL} AS created_year, {_title_case_sql('region')} AS region_normalised,
+       CASE WHEN length(description) > 200 THEN substr(description, 1, 200) || '...' ELSE description END
+         AS description_summary,
+       rights_note IS NOT NULL AS rights_protected, DATE '2025-06-01' AS import_date
+FROM catalogue_records
+"""
+
+DISTINCT_NORMALISED_REGIONS_SQL = f"""
+SELECT count(DISTINCT {_title_case_sql('region')}) AS regions FROM catalogue_records
+"""
+
+TOP_NORMALISED_REGIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY records DESC, region_normalised ASC NULLS FIRST) AS INTEGER) AS rank,
+       region_normalised, records
+FROM (SELECT {_title_case_sql('region')} AS region_normalised, count(*) AS records FROM catalogue_records GROUP BY 1)
+QUALIFY rank <= 10
+"""
