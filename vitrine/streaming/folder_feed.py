@@ -163,7 +163,8 @@ ANOMALY_RULES = ("missing_key", "bad_date", "unknown_region", "short_description
 
 
 def start_anomaly_counts(spark: SparkSession, landing: str, domain: DataFrame, current_year: int,
-                         counts: VersionedTable, checkpoint: str) -> StreamingQuery:
+                         counts: VersionedTable, checkpoint: str,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Running count of rule violations among streamed records (stream-static join with the domain)."""
     stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing).where(F.col("kind") == "object")
     marked = domain.select(F.col("_domain_value"), F.lit(True).alias("_in_domain"))
@@ -180,8 +181,9 @@ def start_anomaly_counts(spark: SparkSession, landing: str, domain: DataFrame, c
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts.publish(batch.select(F.inline(F.array(*pairs))))
 
-    return (agg.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _start_with_state_width(spark, state_partitions, lambda: (
+        agg.writeStream.outputMode("complete").foreachBatch(publish)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()))
 
 
 ORDER_FIELDS = ["arrived_at", "file_name", "position"]
