@@ -1,6 +1,7 @@
 import os
 
 from corpus_pipeline import STAGES, run
+from vitrine.llm.components import stored
 
 
 def test_stages_keep_columns_and_only_drop_rows(spark):
@@ -10,9 +11,7 @@ def test_stages_keep_columns_and_only_drop_rows(spark):
     for name, stage in STAGES[:-1]:
         kept = stage(spark, docs, root)
         assert kept.schema.simpleString() == docs.schema.simpleString(), name
-        folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"stage-{name}")
-        kept.write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = stored(spark, kept, "stage")
         left = {r.doc_id for r in docs.select("doc_id").collect()}
         assert len(ids) * 0.6 < len(left) <= len(ids), name
         ids = left

@@ -106,7 +106,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
 
     Takes ``doc_id`` and ``text``; further columns are ignored. Words are runs
     of letters and digits in lower case. A row is a document and a license with
-    the notice of it that aligns best: the part of the notice's words found in order,
+    the notice of it of which most words align: the part of its words found in order,
     at least ``coverage``, and where the first and last of them lie, counted
     in words from 0. Documents without a notice, NULL and empty texts give no
     rows.
@@ -124,7 +124,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
                     templates.append((license_name, hashes.tolist(), np.unique(hashes)))
         common = np.unique(np.concatenate([t[2] for t in templates])) if templates else np.zeros(0, np.uint64)
         for batch in batches:
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            best: dict[tuple[int, str], tuple[int, float, int, int]] = {}
             for start, data, offsets in text_chunks(batch.column(1)) if len(common) else ():
                 words = split_words(data, offsets, letters_only=True)
                 index = positions_in_document(words)
@@ -137,13 +137,14 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
                         pairs = patience_pairs(template, words.hashes[low:high].tolist())
                         if len(pairs) >= least:
                             key = (start + int(words.docs[low]), name)
-                            found = (len(pairs) / len(template), -int(index[low + pairs[0][1]]), -int(index[low + pairs[-1][1]]))
+                            found = (len(pairs), len(pairs) / len(template), -int(index[low + pairs[0][1]]),
+                                     -int(index[low + pairs[-1][1]]))
                             best[key] = max(best.get(key, found), found)
             rows = sorted(best)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array([r for r, _ in rows], pa.int64())), pa.array([n for _, n in rows], pa.string()),
-                *(pa.array([best[r][0] for r in rows], pa.float64()) if k == 0 else
-                  pa.array([-best[r][k] for r in rows], pa.int64()) for k in range(3))],
+                pa.array([best[r][1] for r in rows], pa.float64()),
+                *(pa.array([-best[r][k] for r in rows], pa.int64()) for k in (2, 3))],
                 names=["doc_id", "license", "coverage", "first_word", "last_word"])
 
     return docs.select("doc_id", "text").mapInArrow(
