@@ -3,8 +3,10 @@
 1. Every distinct shingle is hashed and the corpus is asked which shingles
    occur in several documents. A document that shares fewer than the required
    part of its own set cannot have a partner and leaves here.
-2. Among the rest, two linked sets must share one of their lowest hashes, so
-   sets are gathered into clusters around those, without forming pairs.
+2. Among the rest, two linked sets must share one of their rarest shingles, so
+   sets are gathered into clusters around those, without forming pairs. Rarity
+   is read from a table of counters of fixed size; any order would lose no link,
+   and this one keeps common passages from tying unrelated documents together.
 3. In a cluster, shingles are hashed into groups and each set becomes a point
    of counts per group. A packed R-tree holds the points. No overlap exceeds the summed
    minima of two points' coordinates, nor those of a point and a box's upper
@@ -30,6 +32,9 @@ SIMILARITY_PERCENT = 75
 GROUPS = 32
 FAN_OUT = 16
 BLOCK_SHINGLES = 1 << 20
+COUNTERS = 1 << 21
+COUNTER_SLICES = 32
+MOST = (1 << 32) - 1
 
 
 class CountTree:
@@ -157,12 +162,27 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
         full[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
         return full.view("<u8").ravel()
 
-    def send_lowest(batches):
+    def count_slices(batches):
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for packed in set(batch.column(1).to_pylist()):
+                np.add.at(counts, (read(packed) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        slices = np.minimum(counts, MOST).astype("<u4").reshape(COUNTER_SLICES, -1)
+        yield pa.RecordBatch.from_pydict({"slice": np.arange(COUNTER_SLICES, dtype=np.int32),
+                                          "counts": [part.tobytes() for part in slices]})
+
+    def add_slices(table):
+        total = sum(np.frombuffer(part, dtype="<u4").astype(np.int64) for part in table.column("counts").to_pylist())
+        return pa.table({"slice": table.column("slice").slice(0, 1),
+                         "counts": [np.minimum(total, MOST).astype("<u4").tobytes()]})
+
+    def send_rarest(batches):
         def found():
             for batch in batches:
                 for name, packed in {n: s for n, s in zip(*(c.to_pylist() for c in batch.columns))}.items():
                     one = read(packed)
-                    low = one[:len(one) - -(-percent * len(one) // 100) + 1]
+                    rarity = np.argsort(seen.value[(one % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                    low = one[rarity[:len(one) - -(-percent * len(one) // 100) + 1]]
                     yield (np.full(len(low), name, dtype=np.int64),
                            low >> np.uint64(24) << np.uint64(40) | low & np.uint64((1 << 24) - 1))
 
@@ -198,7 +218,11 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
         candidate_sets, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary"), "shingle-sets")
 
     sets = table.where("set_id is not null").select("set_id", "shingles")
-    clusters = connected_components(spark, sets.mapInArrow(send_lowest, PACKED).groupBy("bucket").applyInArrow(
+    slices = (sets.mapInArrow(count_slices, "slice int, counts binary").groupBy("slice")
+              .applyInArrow(add_slices, "slice int, counts binary").orderBy("slice").collect())
+    seen = spark.sparkContext.broadcast(np.frombuffer(b"".join(bytes(r.counts) for r in slices), dtype="<u4")
+                                        if slices else np.zeros(COUNTERS, dtype="<u4"))
+    clusters = connected_components(spark, sets.mapInArrow(send_rarest, PACKED).groupBy("bucket").applyInArrow(
         stars, "a long, b long"))
     members = (sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
                .join(clusters.withColumnRenamed("node", "set_id"), "set_id"))
