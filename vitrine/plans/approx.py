@@ -2,8 +2,8 @@
 
 Distinct counts use HyperLogLog sketches (Apache DataSketches, kept as one
 compact binary buffer per group), quantiles use Spark's
-approximate percentile summaries and the top authors a mergeable
-frequent-items summary; each holds bounded state per group, however many
+approximate percentile summaries and the top authors its mergeable
+frequent-items sketch; each holds bounded state per group, however many
 rows there are.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import char_length, first_year, title_case, trim_spaces
-from vitrine.operators.sketches import frequent_items
 from vitrine.sources.tables import catalogue
 
 # log2 of the HLL register count: relative standard error about 1.04 / sqrt(2^k),
@@ -30,12 +29,18 @@ def _sketch_input(col):
     return F.concat(F.lit("v:"), col)
 
 
+def _distinct_estimate(values, lg_k: int):
+    """An estimate that does not depend on row order: a union's estimator reads the registers alone."""
+    sketch = F.hll_sketch_agg(_sketch_input(values), lg_k)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("double")
+
+
 def approx_distinct_authors_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per known region: exact records and an estimate of distinct non-NULL authors."""
     df = catalogue(spark, root).where(F.col("region").isNotNull())
     return df.groupBy("region").agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(F.col("author")), GROUP_LG_K)).cast("double").alias("authors_estimate"))
+        _distinct_estimate(F.col("author"), GROUP_LG_K).alias("authors_estimate"))
 
 
 def approx_description_length_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -47,11 +52,12 @@ def approx_description_length_deciles(spark: SparkSession, root: str) -> DataFra
         .select(F.col("fraction").cast("double"), F.col("length_estimate").cast("int"))
 
 
-def approx_top_authors(spark: SparkSession, root: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The k most frequent non-NULL authors with counts within N / (capacity + 1) of exact."""
-    estimates = frequent_items(catalogue(spark, root), "author", capacity)
-    return (estimates.orderBy(F.desc("count"), F.asc("author")).limit(k)
-            .select("author", F.col("count").alias("records_estimate")))
+def approx_top_authors(spark: SparkSession, root: str, k: int = 10, counters: int = 10_000) -> DataFrame:
+    """The k most frequent non-NULL authors, tracked with a fixed number of ``counters``."""
+    authors = catalogue(spark, root).select("author").where("author is not null")
+    top = authors.agg(F.expr(f"approx_top_k(author, {2 * k}, {counters})").alias("top"))
+    return (top.select(F.inline("top").alias("author", "records_estimate"))
+            .orderBy(F.desc("records_estimate"), "author").limit(k))
 
 
 def approx_median_year_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -68,5 +74,4 @@ def approx_distinct_item_keys(spark: SparkSession, root: str) -> DataFrame:
     """Exact rows with a key and an estimate of distinct trimmed keys."""
     df = catalogue(spark, root).where(F.col("item_key").isNotNull())
     return df.agg(F.count(F.lit(1)).alias("rows_with_key"),
-                  F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(trim_spaces("item_key")), GLOBAL_LG_K)).cast("double")
-                  .alias("keys_estimate"))
+                  _distinct_estimate(trim_spaces("item_key"), GLOBAL_LG_K).alias("keys_estimate"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, quality
 from vitrine.operators.domains import value_domain
+from vitrine.session import scratch_path
+from vitrine.sources.json_files import convert_to_parquet
 from vitrine.sources.tables import catalogue, territories
 
 log = logging.getLogger(__name__)
@@ -146,7 +148,7 @@ class CleaningRun:
 
     def report(self) -> list[dict]:
         """Rows before and after each step; available once ``rows`` has been computed."""
-        counts = {k: o.get["rows"] for k, o in self._observations.items()}
+        counts = {k: o.get.get("rows", 0) for k, o in self._observations.items()}
         return [
             {"step": "drop_missing_title", "before": counts["input"], "after": counts["titled"],
              "removed": counts["input"] - counts["titled"]},
@@ -174,8 +176,16 @@ PROFILE_COLUMNS = FILE_ORDER + ["item_key", "title", "museum_code", "era", "item
 
 
 def profile_clean_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned catalogue: titled records, era filled, first per (title, museum code)."""
-    return clean_catalogue(catalogue(spark, root)).rows.select(*PROFILE_COLUMNS)
+    """The cleaned catalogue: titled records, era filled, first per (title, museum code).
+
+    The rows are written to the shared folder, and the row counts before and
+    after each step are logged.
+    """
+    run = clean_catalogue(catalogue(spark, root).select(*PROFILE_COLUMNS))
+    rows = convert_to_parquet(run.rows.select(*PROFILE_COLUMNS), scratch_path(spark, "clean_catalogue"))
+    for step in run.report():
+        log.info("%(step)s: %(before)d rows before, %(after)d after", step)
+    return rows
 
 
 PROFILE_CLEAN_CATALOGUE_SQL = """

@@ -31,11 +31,16 @@ def department_dimension(spark: SparkSession, root: str) -> DataFrame:
 def build_department_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The dimension, logging departments filed under several regions as key violations."""
     dim = department_dimension(spark, root)
-    for row in warehouse.dimension_violations(dim).limit(20).collect():
-        log.warning("department %r is filed under %d regions", row["department"], row["regions"])
+    report_dimension_violations(dim)
     return dim
 
 
+def report_dimension_violations(dim: DataFrame) -> None:
+    """Log every department filed under more than one region."""
+    for row in warehouse.dimension_violations(dim).toLocalIterator():
+        log.warning("department %r is filed under %d regions", row["department"], row["regions"])
+
+
 BUILD_DEPARTMENT_DIMENSION_SQL = """
 WITH l AS (SELECT * FROM staging_loads WHERE load_timestamp_utc = (SELECT max(load_timestamp_utc) FROM staging_loads)),
 p AS (SELECT DISTINCT coalesce(department, 'inconnu') AS department, coalesce(region, 'inconnu') AS region FROM l)
@@ -93,7 +98,9 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
     production row counts are logged.
     """
     load = warehouse.latest_load(staging(spark, root))
-    candidates = warehouse.production_candidates(load, CURRENT_YEAR, warehouse.build_dimension(load))
+    dimension = warehouse.build_dimension(load)
+    report_dimension_violations(dimension)
+    candidates = warehouse.production_candidates(load, CURRENT_YEAR, dimension)
     checks = {r["check_name"]: r["violations"]
               for r in warehouse.load_contract_violations(candidates).collect()}
     blocking = {k: v for k, v in checks.items() if k != "duplicate_key" and v}
@@ -103,7 +110,6 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
         log.warning("%d trimmed keys repeated in the load are quarantined", checks["duplicate_key"])
     target.publish(warehouse.without_repeated_keys(candidates))
     production = target.read()
-    # Both counts come from Parquet footers: no column is read.
     log.info("staging rows %d, production rows %d", load.count(), production.count())
     return production
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Marker that never occurs in the data, so that only unquoted empty fields read as NULL.
-_NO_NULL_MARKER = "\\N"
+# Control characters that no text holds, so that only unquoted empty fields read as NULL.
+_NO_NULL_MARKER = "\x01\x02"
 
 
 def _reader(spark: SparkSession, sep: str):
@@ -37,8 +37,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", text_columns:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a report as UTF-8 CSV with a header; fields with sep, quote or line break are quoted."""
-    (df.write.mode("errorifexists").option("header", True).option("sep", sep).option("quote", '"')
+    """Write a report as one UTF-8 CSV file with a header; fields with sep, quote or line break are quoted."""
+    (df.repartition(1).write.mode("errorifexists").option("header", True).option("sep", sep).option("quote", '"')
      .option("escape", '"').option("emptyValue", '""').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

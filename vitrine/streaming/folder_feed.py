@@ -41,8 +41,10 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
 
     The glob is case-sensitive and subfolders are not read. With
     ``archive_dir`` each file is moved there once a later batch has committed.
+    Files are read whatever their age: the stream remembers every name it has
+    read, which takes some hundred bytes of the Spark driver's memory a file.
     """
-    reader = spark.readStream.option("pathGlobFilter", "*.json")
+    reader = spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
@@ -58,9 +60,12 @@ def parse_drops(files: DataFrame) -> DataFrame:
 
     The array is parsed with raw-text elements, then each object element
     with the declared record schema: a missing field is NULL and extra
-    fields are dropped.
+    fields are dropped. A file counts as an array only if its whole text is one JSON value:
+    put into an object before another key, it must leave both keys readable.
     """
-    elements = F.from_json("content", "array<string>")
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), "content", F.lit(',"end":0}')))
+    elements = F.when(wrapped == F.array(F.lit("v"), F.lit("end")),
+                      F.from_json("content", "array<string>", {"allowSingleQuotes": "false"}))
     exploded = files.select("file_name", "arrived_at", elements.isNull().alias("_bad_file"),
                             F.posexplode_outer(elements).alias("position", "_element"))
     is_object = F.json_object_keys("_element").isNotNull()
@@ -72,9 +77,10 @@ def parse_drops(files: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, folder: str, landing: str, checkpoint: str, archive_dir: str | None = None,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest query: watched folder to the landing table (one commit per micro-batch)."""
-    writer = (parse_drops(watch_folder(spark, folder, archive_dir)).writeStream.format("parquet")
+    writer = (parse_drops(watch_folder(spark, folder, archive_dir, max_files_per_trigger)).writeStream.format("parquet")
               .option("path", landing).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
