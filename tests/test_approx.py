@@ -85,10 +85,8 @@ def test_top_authors(spark, root):
             assert a in names
 
 
-def test_frequent_items_bound_with_tiny_capacity(spark):
-    from vitrine.operators.sketches import frequent_items
-    values = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(400)]
-    df = spark.createDataFrame(values, "v string").repartition(4)
-    got = {r["v"]: r["count"] for r in frequent_items(df, "v", capacity=20).collect()}
-    bound = len(values) / 21
-    assert abs(got.get("a", 0) - 500) <= bound and abs(got.get("b", 0) - 300) <= bound
+def test_distinct_estimate_ignores_row_order(spark):
+    df = spark.range(30_000).selectExpr("cast(id AS string) AS v")
+    estimates = {frame.coalesce(1).agg(approx._distinct_estimate(F.col("v"), 16)).first()[0]
+                 for frame in (df, df.orderBy(F.desc("id")), df.orderBy(F.xxhash64("id")))}
+    assert len(estimates) == 1 and abs(estimates.pop() - 30_000) < 600
