@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _GAP = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\x1c-\x1f"
-_RUN_OF_GAPS = re.compile(f"[{_GAP}][{_GAP}]|^ | $")
-_STOPS = {".", ",", "!", "?", ";", ":"}
+_JOINED_GAPS = re.compile(f"[{_GAP}](?:[{_GAP}]|\\Z)")
+_OTHER_START = re.compile(f"\\Z|(?!\n)[{_GAP}]")
+#: ASCII punctuation but the apostrophe, which may belong to the letters after it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 GENERATION_WORDS = 350_000
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on.
@@ -37,6 +39,7 @@ class WordEncoder:
 
     Words are cached in two generations of bounded size: when the young one is
     full it replaces the old one, and words met again move back to the young.
+    A text in which several white-space characters meet is encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -45,48 +48,56 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
+        self._newline = self._whole(["\n"])[0]
+        self._marks = lru_cache(maxsize=1 << 12)(lambda marks: self._whole([marks])[0])
 
     def __call__(self, text: str) -> bytes:
-        if _RUN_OF_GAPS.search(text):
-            return self._whole([text])[0]
         first, *words = text.replace("\n", " \n").split(" ")
+        end = self._newline if words and words[-1] == "\n" else b""
+        if end:
+            words.pop()
         if len(self._young) > GENERATION_WORDS:
             self._old, self._young = self._young, {}
-        young = self._young
-        codes = list(map(young.get, words))
-        if None in codes:
-            self._learn({word for word, code in zip(words, codes) if code is None})
-            codes = map(young.__getitem__, words)
-        return self._whole([first])[0] + b"".join(codes)
+        start = self._young.get(" " + first)
+        if start is None and text[:1] != " " and not _JOINED_GAPS.search(first):
+            start = self._young[" " + first] = self._whole([first])[0]
+        if start is None or not self._learn(set(words).difference(self._young)):
+            return self._whole([text])[0]
+        return start + b"".join(map(self._young.__getitem__, words)) + end
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(code.ids, dtype="<u4").tobytes()
                 for code in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of ``words``, each with the space or line break before it."""
-        young, old, new = self._young, self._old, []
+    def _letters(self, word: str) -> bytes:
+        """Ids of a run of letters, with or without a space before it."""
+        spelled = word.replace(" ", BYTE_LETTERS[0x20])
+        if not word.isascii():
+            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _learn(self, words: set[str]) -> bool:
+        """Add the ids of ``words``, each with the space or line break before it; False if one has joined gaps."""
+        young, old, rest = self._young, self._old, []
         for word in words:
             code = old.get(word)
-            if code is None and word[-1:] in _STOPS and word[-2:-1].isalpha():
-                stem, stop = young.get(word[:-1]) or old.get(word[:-1]), self._stops[word[-1]]
-                code = stem and stem + stop
             if code is None:
-                new.append(word)
-            else:
-                young[word] = code
-        model, rest = self._tokenizer.model, []
-        for word in new:
-            if word.isalpha():
-                letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                young[word] = array("I", [token.id for token in model.tokenize(BYTE_LETTERS[0x20] + letters)]).tobytes()
-            else:
-                rest.append(word)
-        young.update(zip(rest, self._whole([word if word[0] == "\n" else " " + word for word in rest])))
-
-    @cached_property
-    def _stops(self) -> dict[str, bytes]:
-        return {stop: self._whole([stop])[0] for stop in _STOPS}
+                stem = word.rstrip(_MARKS)
+                if stem.isalpha():
+                    code = young.get(stem) or old.get(stem) or self._letters(" " + stem)
+                elif stem[:1] == "\n" and stem[1:].isalpha():
+                    code = self._newline + self._letters(stem[1:])
+                else:
+                    rest.append(word)
+                    continue
+                if len(stem) < len(word):
+                    code += self._marks(word[len(stem):])
+            young[word] = code
+        if any(_JOINED_GAPS.search(word) or _OTHER_START.match(word) for word in rest):
+            return False
+        if rest:
+            young.update(zip(rest, self._whole([word if word[0] == "\n" else " " + word for word in rest])))
+        return True
 
 
 @lru_cache(maxsize=2)
