@@ -74,6 +74,38 @@ def test_stale_load_is_rejected(spark, scenario):
         store.apply(T1, history.prepare_loads(st), None, applied_through=T1)
 
 
+def _until(rows, column, last):
+    return rows.where(F.col(column) <= F.lit(last))
+
+
+def test_resuming_at_any_point_gives_the_history_of_one_pass(spark, scenario):
+    st, wd = scenario
+    # One more withdrawal, between the two loads; key b comes back with the second load.
+    between = T1 + dt.timedelta(days=9)
+    wd = wd.union(spark.createDataFrame([(2, "b", between, "erreur")], wd.schema))
+    whole = jobs.replay(jobs.new_store(spark, "t_whole"), st, wd).versions()
+    for stops in ([T1], [between], [T2], [T1, between, T2, T3]):
+        store = jobs.new_store(spark, "t_resumed")
+        for stop in stops:
+            jobs.replay(store, _until(st, "load_timestamp_utc", stop), _until(wd, "withdrawn_at", stop))
+        versions = jobs.replay(store, st, wd).versions()
+        assert versions.exceptAll(whole).count() == 0 and whole.exceptAll(versions).count() == 0, stops
+        steps = len(store.commits())
+        assert len(jobs.replay(store, st, wd).commits()) == steps
+
+
+def test_late_loads_and_late_withdrawals_are_refused(spark, scenario):
+    from vitrine.sources.history_store import StaleLoadError
+    st, wd = scenario
+    store = jobs.replay(jobs.new_store(spark, "t_late"), st.where(F.col("load_timestamp_utc") == F.lit(T2)))
+    with pytest.raises(StaleLoadError):
+        jobs.replay(store, st)
+    store = jobs.replay(jobs.new_store(spark, "t_late"), st)
+    early = wd.withColumn("withdrawn_at", F.lit(T1 + dt.timedelta(days=1)))
+    with pytest.raises(StaleLoadError):
+        jobs.replay(store, st, early)
+
+
 def _brute_force(staging_rows, withdrawal_rows):
     """Sequential replay in plain Python: the rules applied one event at a time."""
     def trim(s):

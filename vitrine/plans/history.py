@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from vitrine.operators import history, warehouse
 from vitrine.session import scratch_path
-from vitrine.sources.history_store import HistoryStore
+from vitrine.sources.history_store import HistoryStore, StaleLoadError, instant
 from vitrine.sources.tables import staging, withdrawals
 
 # Instant of the point-in-time query: 2025-04-01 00:00:00 UTC.
@@ -48,6 +48,21 @@ def _micros(t) -> int:
     return int(round(t.timestamp() * 1_000_000))
 
 
+def _catch_up_withdrawals(store: HistoryStore, rows: DataFrame, until) -> None:
+    """Apply withdrawals made since the last load (before ``until``) that the store has not seen yet.
+
+    One made before the last load would have changed what that load did, so it
+    raises ``StaleLoadError`` if its version is still open.
+    """
+    done, at = store.applied_through(), F.col("withdrawn_at")
+    missed = history.earliest_withdrawals(store.current(), rows if until is None else rows.where(at < F.lit(until)))
+    late, due = missed.agg(F.count_if(F.col("_retire_at") < F.lit(done)), F.count(F.lit(1))).first()
+    if late:
+        raise StaleLoadError(f"{late} withdrawals from before the load at {done} came in after it")
+    if due:
+        store.apply(None, None, rows if until is None else rows.where(at < F.lit(until)), applied_through=done)
+
+
 def replay(store: HistoryStore, staging_rows: DataFrame, withdrawal_rows: DataFrame | None = None,
            stepwise: bool = False) -> HistoryStore:
     """Apply every load not yet applied, each with the withdrawals up to the next load.
@@ -58,17 +73,24 @@ def replay(store: HistoryStore, staging_rows: DataFrame, withdrawal_rows: DataFr
     loads are prepared in one pass and written once, partitioned by load,
     so each step reads only its own partition. A withdrawal at the same
     instant as a load applies after it; one before the first load has
-    nothing to close.
+    nothing to close. Withdrawals that came in since the last replay apply
+    before the next load, or by themselves when no load is pending. A load
+    that comes in after a later one was applied raises ``StaleLoadError``.
     """
     times = load_times(staging_rows)
     done = store.applied_through()
-    pending = [t for t in times if done is None or t > done]
+    pending = [t for t in times if done is None or instant(t) > instant(done)]
+    late = {instant(t) for t in times} - {instant(t) for t in pending} - store.applied_loads()
+    if late:
+        raise StaleLoadError(f"loads at {sorted(late)} came in after the load at {done}")
+    if done is not None and withdrawal_rows is not None:
+        _catch_up_withdrawals(store, withdrawal_rows, pending[0] if pending else None)
     if not pending:
         return store
     prepared = history.prepare_loads(staging_rows.where(F.col(history.LOAD_TS) >= F.lit(pending[0])))
     if done is None and not stepwise:
         versions = history.version_history(prepared, withdrawal_rows)
-        store.backfill(versions, applied_through=times[-1])
+        store.backfill(versions, times)
         return store
     spark = staging_rows.sparkSession
     prepared_path = f"{store.base}/_prepared/{_micros(pending[0])}"

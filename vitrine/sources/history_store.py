@@ -3,8 +3,8 @@
 Every step (a load and the withdrawals that follow it) is written by one job
 to a fresh version folder, partitioned into ``state=current`` (the whole new
 current table) and ``state=closed`` (versions closed by this step only).
-A small JSON commit recorded after the write names the version and the time
-applied through, so readers follow the newest commit, a failed step leaves
+A small JSON commit recorded after the write names the version, the loads it
+applied and the time applied through, so readers follow the newest commit, a failed step leaves
 the previous state readable, and a restarted replay resumes after the last
 committed step. Closed versions are never rewritten: the archive is the
 union of the closed parts of all committed versions.
@@ -22,16 +22,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vitrine.operators import history
 from vitrine.sources.paths import exists
 
-_COMMIT_SCHEMA = "version long, path string, applied_through timestamp, committed_at string"
+_COMMIT_SCHEMA = "version long, path string, applied_through timestamp, loads array<timestamp>, committed_at string"
 
 
-def _instant(t: dt.datetime) -> dt.datetime:
+def instant(t: dt.datetime) -> dt.datetime:
     """An aware UTC datetime; naive values (as collected from Spark) are local time."""
     return t.astimezone(dt.timezone.utc)
 
 
 class StaleLoadError(RuntimeError):
-    """A load would close a version at or before the time that version started."""
+    """A load or withdrawal came in after a later load had been applied."""
 
 
 class HistoryStore:
@@ -72,6 +72,10 @@ class HistoryStore:
         commits = self.commits()
         return commits[-1]["applied_through"] if commits else None
 
+    def applied_loads(self) -> set[dt.datetime]:
+        """The instants of all loads applied so far."""
+        return {instant(t) for commit in self.commits() for t in commit["loads"] or []}
+
     def _bucketed_table(self, path: str) -> str:
         """The catalog table over a bucketed version folder, registered again if this session lacks it."""
         name = self._tables.get(path)
@@ -119,7 +123,7 @@ class HistoryStore:
     def versions(self) -> DataFrame:
         return self.current().unionByName(self.archive())
 
-    def _commit(self, out: DataFrame, applied_through) -> str:
+    def _commit(self, out: DataFrame, applied_through, loads: list) -> str:
         commits = self.commits()
         version = commits[-1]["version"] + 1 if commits else 1
         path = f"{self.base}/version={version:08d}-{uuid.uuid4().hex[:8]}"
@@ -133,20 +137,21 @@ class HistoryStore:
         commit = self.spark.range(1).select(
             F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
             F.lit(applied_through).cast("timestamp").alias("applied_through"),
+            F.array(*[F.lit(t) for t in loads]).cast("array<timestamp>").alias("loads"),
             F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("committed_at"))
         commit.write.mode("errorifexists").json(f"{self.base}/_commits/v{version:08d}")
-        self._log.append({"version": version, "path": path, "applied_through": applied_through})
+        self._log.append({"version": version, "path": path, "applied_through": applied_through, "loads": loads})
         if self.names:
             self.current().createOrReplaceTempView(self.names[0])
             self.archive().createOrReplaceTempView(self.names[1])
         return path
 
-    def backfill(self, versions: DataFrame, applied_through) -> str:
-        """Fill an empty store with a whole history in one job: open versions become current."""
+    def backfill(self, versions: DataFrame, loads: list) -> str:
+        """Fill an empty store with the history of ``loads`` (ascending) in one job: open versions become current."""
         if self.commits():
             raise ValueError("backfill needs an empty store")
         state = F.when(F.col(history.END).isNull(), F.lit("current")).otherwise(F.lit("closed"))
-        return self._commit(versions.select(*history.VERSION_COLUMNS).withColumn("state", state), applied_through)
+        return self._commit(versions.select(*history.VERSION_COLUMNS).withColumn("state", state), loads[-1], loads)
 
     def apply(self, load_time, incoming: DataFrame | None, withdrawals: DataFrame | None,
               applied_through) -> str:
@@ -157,7 +162,7 @@ class HistoryStore:
         version before it began.
         """
         last = self.applied_through()
-        if load_time is not None and last is not None and _instant(load_time) <= _instant(last):
+        if load_time is not None and last is not None and instant(load_time) <= instant(last):
             raise StaleLoadError(f"load at {load_time} is not later than the last applied step at {last}")
         current = self.current()
         closed_parts = []
@@ -170,4 +175,4 @@ class HistoryStore:
         out = current.withColumn("state", F.lit("current"))
         for part in closed_parts:
             out = out.unionByName(part.withColumn("state", F.lit("closed")))
-        return self._commit(out, applied_through)
+        return self._commit(out, applied_through, [] if load_time is None else [load_time])
