@@ -44,6 +44,17 @@ def test_truncated_export_raises(spark, tmp_path):
             read(spark, str(tmp_path), json_files.LANDING_SCHEMA).collect()
 
 
+def test_failed_refresh_keeps_the_old_snapshot(spark, tmp_path):
+    export, snapshot = tmp_path / "export", str(tmp_path / "snapshot")
+    export.mkdir()
+    (export / "good.json").write_text('[{"item_key": "1"}]')
+    before = json_files.read_through_snapshot(spark, str(export), snapshot)
+    (export / "cut.json").write_text('[{"item_key": "2"}, {"item_')
+    with pytest.raises(Exception, match="cut.json"):
+        json_files.read_through_snapshot(spark, str(export), snapshot, refresh=True)
+    assert before.count() == json_files.read_through_snapshot(spark, str(export), snapshot).count() == 1
+
+
 def test_reports_are_one_file_and_keep_backslash_n(spark, tmp_path):
     df = spark.range(100).selectExpr("concat('0', id) AS code", "if(id = 3, '\\\\N', 'x') AS name").repartition(8)
     delimited.write_csv(df, str(tmp_path / "report"), ";")

@@ -24,18 +24,20 @@ _COMMIT_SCHEMA = "version long, path string, committed_at string"
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, base: str, name: str, fresh: bool = False,
-                 bucket_by: str | None = None, buckets: int | None = None):
+                 bucket_by: str | None = None, buckets: int | None = None, empty: DataFrame | None = None):
         """Open the table ``name`` under ``base``; ``fresh`` promises the folder is new.
 
         With ``bucket_by`` and ``buckets`` every version is written bucketed by
         that column as a catalog table over its folder, so joins on the column
         read it without a shuffle; a later session registers it again.
+        ``empty`` is what ``read`` returns before the first version.
         """
         self.spark = spark
         self.base = f"{base.rstrip('/')}/{name}"
         self.name = name
         self.bucket_by = bucket_by
         self.buckets = buckets
+        self.empty = empty
         self._log = [] if fresh else None
         self._tables: dict[str, str] = {}
 
@@ -77,6 +79,8 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The newest committed version."""
         latest = self.latest()
+        if latest is None and self.empty is not None:
+            return self.empty
         if latest is None:
             raise LookupError(f"table {self.name} has no committed version under {self.base}")
         if self.buckets:
