@@ -60,8 +60,7 @@ SELECT department, regions FROM ({BUILD_DEPARTMENT_DIMENSION_SQL}) WHERE regions
 
 
 def production_candidates(spark: SparkSession, root: str) -> DataFrame:
-    load = warehouse.latest_load(staging(spark, root))
-    return warehouse.production_candidates(load, CURRENT_YEAR, warehouse.build_dimension(load))
+    return warehouse.production_candidates(warehouse.latest_load(staging(spark, root)), CURRENT_YEAR)
 
 
 def production_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -98,9 +97,8 @@ def promote(spark: SparkSession, root: str, target: VersionedTable) -> DataFrame
     production row counts are logged.
     """
     load = warehouse.latest_load(staging(spark, root))
-    dimension = warehouse.build_dimension(load)
-    report_dimension_violations(dimension)
-    candidates = warehouse.production_candidates(load, CURRENT_YEAR, dimension)
+    report_dimension_violations(warehouse.build_dimension(load))
+    candidates = warehouse.production_candidates(load, CURRENT_YEAR)
     checks = {r["check_name"]: r["violations"]
               for r in warehouse.load_contract_violations(candidates).collect()}
     blocking = {k: v for k, v in checks.items() if k != "duplicate_key" and v}

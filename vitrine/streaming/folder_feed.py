@@ -168,6 +168,11 @@ def start_running_counts(spark: SparkSession, landing: str, counts: VersionedTab
 ANOMALY_RULES = ("missing_key", "bad_date", "unknown_region", "short_description")
 
 
+def no_anomalies(spark: SparkSession) -> DataFrame:
+    """The anomaly counts before any record has arrived."""
+    return spark.createDataFrame([(rule, 0) for rule in ANOMALY_RULES], "rule string, rows_flagged long")
+
+
 def start_anomaly_counts(spark: SparkSession, landing: str, domain: DataFrame, current_year: int,
                          counts: VersionedTable, checkpoint: str,
                          state_partitions: int | None = None) -> StreamingQuery:
