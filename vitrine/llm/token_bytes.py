@@ -46,6 +46,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenize = self._tokenizer.model.tokenize
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
         self._newline = self._whole(["\n"])[0]
@@ -69,29 +70,29 @@ class WordEncoder:
         return [np.array(code.ids, dtype="<u4").tobytes()
                 for code in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> bytes:
-        """Ids of a run of letters, with or without a space before it."""
-        spelled = word.replace(" ", BYTE_LETTERS[0x20])
+    def _letters(self, word: str, before: str = "") -> bytes:
+        """Ids of a run of letters after ``before``, which is spelled in byte letters."""
         if not word.isascii():
-            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self._tokenizer.model.tokenize(spelled)]).tobytes()
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self._tokenize(before + word)]).tobytes()
 
     def _learn(self, words: set[str]) -> bool:
         """Add the ids of ``words``, each with the space or line break before it; False if one has joined gaps."""
-        young, old, rest = self._young, self._old, []
+        young, old, rest, space = self._young, self._old, [], BYTE_LETTERS[0x20]
         for word in words:
             code = old.get(word)
             if code is None:
                 stem = word.rstrip(_MARKS)
+                marks = word[len(stem):]
                 if stem.isalpha():
-                    code = young.get(stem) or old.get(stem) or self._letters(" " + stem)
+                    code = marks and (young.get(stem) or old.get(stem)) or self._letters(stem, space)
                 elif stem[:1] == "\n" and stem[1:].isalpha():
                     code = self._newline + self._letters(stem[1:])
                 else:
                     rest.append(word)
                     continue
-                if len(stem) < len(word):
-                    code += self._marks(word[len(stem):])
+                if marks:
+                    code += self._marks(marks)
             young[word] = code
         if any(_JOINED_GAPS.search(word) or _OTHER_START.match(word) for word in rest):
             return False

@@ -27,6 +27,7 @@ from vitrine.llm.token_bytes import encoder, ship_file
 
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?qB")
 _INDEX = np.dtype([("offset", "<u8"), ("start", "<u8")])
+WRITE_BYTES = 1 << 20
 _MANIFEST = "part long, file string, records long, tokens long"
 
 
@@ -81,7 +82,7 @@ def write_token_records(spark: SparkSession, docs: DataFrame, path: str, tokeniz
         store, folder = FileSystem.from_uri(path)
         file = f"part-{part:05d}-{uuid.uuid4().hex[:8]}"
         offset, tokens, index = 0, 0, []
-        with store.open_output_stream(f"{folder}/{file}.records") as out:
+        with store.open_output_stream(f"{folder}/{file}.records", buffer_size=WRITE_BYTES) as out:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     ids = np.frombuffer(encode(text.as_py() or "") + end, dtype="<u4")
