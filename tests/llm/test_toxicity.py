@@ -55,6 +55,23 @@ def test_held_out_sentences(spark):
     assert np.allclose([scored[k] for k in range(300)], model.scores([t for t, _ in test]))
 
 
+def test_insults_that_share_all_stems_with_harmless_words():
+    """The words and texts are made up for the test."""
+    def texts(seed, size):
+        rng, out = random.Random(seed), []
+        for k in range(size):
+            words = ["".join(rng.choice(["ta", "ne", "li", "or", "wen", "sha"]) for _ in range(3)) for _ in range(20)]
+            own = ["achlicher", "achlichpf"] if k % 4 == 0 else ["achlich", "achlichung", "schlicher", "schlichpf"]
+            words.insert(rng.randint(0, 20), rng.choice(own))
+            out.append((" ".join(words), k % 4 == 0))
+        return out
+
+    train, test = texts(3, 600), texts(4, 200)
+    model = fit_toxicity([t for t, _ in train], [y for _, y in train])
+    assert ((model.scores([t for t, _ in test]) >= 0.5) == [y for _, y in test]).mean() > 0.98
+    assert (model.scores(["ta achlicher", "ta achlich", "achlicherung"]) >= 0.5).tolist() == [True, False, False]
+
+
 def test_training_tables(spark):
     rows = [(k, t) for k, (t, _) in enumerate(sentences(1, 300))]
     labels = spark.createDataFrame([(k, 1 - min(1, k % 3), 0) for k in range(300)] + [(None, 1, 0), (5, None, 0), (999, 1, 1)],

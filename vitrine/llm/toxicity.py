@@ -6,7 +6,9 @@ a subsequence counting less the more letters it skips. ``idxiot`` and
 is fitted on the kernel values between words and a set of landmark words (the
 Nyström approximation). Its decision function is a sum over subsequences, so
 it folds into one table of weights, and scoring a text means summing table entries over its
-letters. A text is as toxic as its worst word.
+letters. Insults that differ from harmless words in their ending only are too
+close to them for the kernel, so whole words that mark toxic texts are also
+looked up as they are. A text is as toxic as its worst word.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -28,9 +30,11 @@ CLEAN_TEXTS = 4000
 LANDMARKS = 320
 CHUNK_CHARACTERS = 1 << 20
 DECAY = 0.75
+SLOPE = 6.0
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 _LETTERS = 32
 _SKIP = 255
+_PLACES = 64
 _LONGEST = 1 << 12
 
 
@@ -94,20 +98,45 @@ def kernel_sums(symbols: np.ndarray, begins: np.ndarray, table: np.ndarray) -> n
     return np.add.reduceat(total, begins, axis=0) / (norms if table.ndim == 1 else norms[:, None])
 
 
+def word_keys(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's letters and their places."""
+    if not len(begins):
+        return np.zeros(0, dtype=np.uint64)
+    place = np.arange(len(symbols)) - np.repeat(begins, np.diff(np.append(begins, len(symbols))))
+    return np.add.reduceat(_letter_keys()[symbols, place % _PLACES] * (place // _PLACES + 1).astype(np.uint64), begins)
+
+
+@lru_cache(maxsize=1)
+def _letter_keys() -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 1 << 64, (_LETTERS, _PLACES), dtype=np.uint64)
+
+
 @dataclass
 class ToxicityModel:
-    """Weights per subsequence, the decision offset, and the slope and middle of the probability curve."""
+    """Weights per subsequence, the decision offset, the slope and middle of the probability curve, and whole insults.
+
+    ``insults`` holds the sorted ``word_keys`` of words that are insults as they stand.
+    """
 
     weights: np.ndarray
     offset: float = 0.0
     slope: float = 0.0
     middle: float = 0.0
+    insults: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
 
     def worst_words(self, texts: list[str]) -> np.ndarray:
-        """The highest decision value among each text's words, -2 for a text without any or with only mild ones."""
+        """The highest decision value among each text's words, -2 for a text without any or with only mild ones.
+
+        A word that is an insult as it stands lies at least 1 above the middle.
+        """
         symbols, begins, owner = spell(texts)
         worst = np.full(len(texts), -2.0)
         np.maximum.at(worst, owner, kernel_sums(symbols, begins, self.weights) + self.offset)
+        if len(self.insults):
+            keys = word_keys(symbols, begins)
+            at = np.minimum(np.searchsorted(self.insults, keys), len(self.insults) - 1)
+            known = owner[self.insults[at] == keys]
+            worst[known] = np.maximum(worst[known], self.middle + 1)
         return worst
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -131,9 +160,10 @@ def _word_sets(texts: list[str]) -> list[set[bytes]]:
     return out
 
 
-def _stems(word: bytes) -> set[bytes]:
+def _marks(word: bytes) -> set[bytes]:
+    """The five-letter stems of a word and the word itself, with its beginning and end."""
     word = b"`" + word + b"`"
-    return {word[k:k + 5] for k in range(max(1, len(word) - 4))}
+    return {word, *(word[k:k + 5] for k in range(len(word) - 4))}
 
 
 def _unlike(words: list[set[bytes]]) -> list[set[bytes]]:
@@ -141,15 +171,15 @@ def _unlike(words: list[set[bytes]]) -> list[set[bytes]]:
     return list({min(own, key=hash_of, default=b""): own for own in words}.values())
 
 
-def _insult_stems(toxic: list[set[bytes]], clean: list[set[bytes]]) -> set[bytes]:
-    """Five-letter stems that occur in so many toxic and so few clean texts that chance does not explain it."""
+def _insult_marks(toxic: list[set[bytes]], clean: list[set[bytes]]) -> set[bytes]:
+    """Stems and whole words that occur in so many toxic and so few clean texts that chance does not explain it."""
     toxic = _unlike(toxic)
-    counts = Counter(stem for words in toxic for stem in set().union(*map(_stems, words)))
+    counts = Counter(mark for words in toxic for mark in set().union(*map(_marks, words)))
     share = sum(map(len, toxic)) / max(1, sum(map(len, toxic)) + sum(map(len, clean)))
     least = max(3, np.log(100 * len(counts) + 1) / -np.log(min(share, 0.9)))
-    often = {stem for stem, n in counts.items() if n >= least}
-    innocent = Counter(stem for words in clean for stem in often & set().union(*map(_stems, words)))
-    return {stem for stem in often if innocent[stem] * 50 * len(toxic) <= counts[stem] * len(clean)}
+    often = {mark for mark, n in counts.items() if n >= least}
+    innocent = Counter(mark for words in clean for mark in often & set().union(*map(_marks, words)))
+    return {mark for mark in often if innocent[mark] * 50 * len(toxic) <= counts[mark] * len(clean)}
 
 
 def _fit_margin(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -177,26 +207,31 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     nothing = ToxicityModel(np.zeros(_LETTERS ** 3, dtype=np.float32))
     words = _word_sets(texts)
     bad, good = ([w for w, t in zip(words, toxic) if t is kind] for kind in (True, False))
-    stems = _insult_stems(bad, good) if bad and good else set()
+    marks = _insult_marks(bad, good) if bad and good else set()
+    whole = sorted(mark[1:-1] for mark in marks if mark[:1] == mark[-1:] == b"`")
+    stems = {mark for mark in marks if len(mark) <= 5}
     innocent = sorted(set().union(*good), key=lambda w: hash_of(w)) if good else []
     known = set(innocent)
-    insults = Counter(w for own in bad for w in own if w not in known and _stems(w) & stems)
+    insults = Counter(w for own in bad for w in own if w not in known and _marks(w) & stems)
     positive = [w for w, _ in sorted(insults.items(), key=lambda x: (-x[1], hash_of(x[0])))[:1500]]
-    if not positive or not innocent:
+    found = np.sort(word_keys(*_spelled(whole))) if whole else nothing.insults
+    if not innocent or not marks:
         return nothing
+    if not positive:
+        return ToxicityModel(nothing.weights, offset=-1.0, slope=SLOPE, insults=found)
     negative = innocent[:3000]
     symbols, begins = _spelled(innocent)
     edges = np.append(begins, len(symbols))
     model = nothing
     for turn in range(4):
-        marks = positive[:LANDMARKS // 2] + negative[-(LANDMARKS // 2):]
-        vectors = np.zeros((_LETTERS ** 3, len(marks)), dtype=np.float32)
-        for k, mark in enumerate(marks):
-            own = np.append(0, np.frombuffer(mark, dtype=np.uint8) - 96).astype(np.int64)
+        landmarks = positive[:LANDMARKS // 2] + negative[-(LANDMARKS // 2):]
+        vectors = np.zeros((_LETTERS ** 3, len(landmarks)), dtype=np.float32)
+        for k, landmark in enumerate(landmarks):
+            own = np.append(0, np.frombuffer(landmark, dtype=np.uint8) - 96).astype(np.int64)
             for near, far in _GAPS:
                 at = (own[:-far] * _LETTERS + own[near:len(own) - far + near]) * _LETTERS + own[far:]
                 np.add.at(vectors[:, k], at, DECAY ** (far - 2) / _norms()[min(len(own), _LONGEST - 1)])
-        values, basis = np.linalg.eigh(kernel_sums(*_spelled(marks), vectors).astype(float))
+        values, basis = np.linalg.eigh(kernel_sums(*_spelled(landmarks), vectors).astype(float))
         strong = values > 1e-3
         basis = basis[:, strong] / np.sqrt(values[strong])
         examples = positive + negative
@@ -212,7 +247,9 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
             hard = [innocent[k] for k in np.argsort(-values, kind="stable")[:1000]]
             negative = list(dict.fromkeys(negative + hard[::-1])) if turn else negative + hard[::-1]
     worst = np.concatenate([model.worst_words(texts[k:k + 100]) for k in range(0, len(texts), 100)])
-    return _calibrated(model, worst, np.array(toxic))
+    model = _calibrated(model, worst, np.array(toxic))
+    model.insults = found
+    return model
 
 
 def hash_of(word: bytes) -> int:
@@ -228,7 +265,7 @@ def _calibrated(model: ToxicityModel, worst: np.ndarray, toxic: np.ndarray) -> T
     edges = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2, [values[-1] + 1]])
     width = np.concatenate([[0], np.diff(values), [0]])
     best = max(np.flatnonzero(wrong == wrong.min()), key=lambda k: width[k])
-    model.slope, model.middle = 6.0, float(edges[best])
+    model.slope, model.middle = SLOPE, float(edges[best])
     return model
 
 
