@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tests.llm.helpers import documents
-from vitrine.llm.toxicity import DECAY, fit_toxicity, kernel_sums, score_toxicity, spell, train_toxicity
+from vitrine.llm.toxicity import ALTERED_COPIES, DECAY, _altered, fit_toxicity, kernel_sums, score_toxicity, spell, train_toxicity
 
 INSULTS = ["idiot", "moron", "loser", "stupid"]
 
@@ -72,6 +72,19 @@ def test_insults_that_share_all_stems_with_harmless_words():
     assert (model.scores(["ta achlicher", "ta achlich", "achlicherung"]) >= 0.5).tolist() == [True, False, False]
 
 
+def test_insults_with_inserted_and_skipped_letters():
+    """The altered words are made up for the test; those that the model learns from are left out."""
+    train, test = sentences(1, 900), sentences(2, 300)
+    model = fit_toxicity([t for t, _ in train], [y for _, y in train])
+    taught = {w.decode() for w in _altered([w.encode() for w in INSULTS], ALTERED_COPIES, 1)}
+    every = {w[:k] + x + w[k:] for w in INSULTS for k in range(1, len(w)) for x in "abcdefghijklmnopqrstuvwxyz"}
+    held_out = sorted(every - taught)
+    assert len(held_out) > 200
+    assert (model.scores([f"ta {w} ne" for w in held_out]) >= 0.5).mean() > 0.9
+    assert (model.scores(["ta idot", "stupd ne"]) >= 0.5).all()
+    assert (model.scores([t for t, y in test if not y]) < 0.5).mean() > 0.98
+
+
 def test_training_tables(spark):
     rows = [(k, t) for k, (t, _) in enumerate(sentences(1, 300))]
     labels = spark.createDataFrame([(k, 1 - min(1, k % 3), 0) for k in range(300)] + [(None, 1, 0), (5, None, 0), (999, 1, 1)],

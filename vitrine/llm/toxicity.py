@@ -8,7 +8,8 @@ Nyström approximation). Its decision function is a sum over subsequences, so
 it folds into one table of weights, and scoring a text means summing table entries over its
 letters. Insults that differ from harmless words in their ending only are too
 close to them for the kernel, so whole words that mark toxic texts are also
-looked up as they are. A text is as toxic as its worst word.
+looked up as they are. The same goes for common harmless words that resemble an
+insult with a letter inserted or left out. A text is as toxic as its worst word.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 TOXIC_TEXTS = 2000
 CLEAN_TEXTS = 4000
 LANDMARKS = 320
+ALTERED_WORDS = 60
+ALTERED_COPIES = 60
 CHUNK_CHARACTERS = 1 << 20
 DECAY = 0.75
 SLOPE = 6.0
@@ -113,9 +116,9 @@ def _letter_keys() -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weights per subsequence, the decision offset, the slope and middle of the probability curve, and whole insults.
+    """Weights per subsequence, the decision offset, the slope and middle of the probability curve, and whole words.
 
-    ``insults`` holds the sorted ``word_keys`` of words that are insults as they stand.
+    ``insults`` and ``harmless`` hold the sorted ``word_keys`` of words that are known as they stand.
     """
 
     weights: np.ndarray
@@ -123,20 +126,22 @@ class ToxicityModel:
     slope: float = 0.0
     middle: float = 0.0
     insults: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
+    harmless: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
 
     def worst_words(self, texts: list[str]) -> np.ndarray:
         """The highest decision value among each text's words, -2 for a text without any or with only mild ones.
 
-        A word that is an insult as it stands lies at least 1 above the middle.
+        A word that is an insult as it stands lies at least 1 above the middle, one known as harmless does not count.
         """
         symbols, begins, owner = spell(texts)
         worst = np.full(len(texts), -2.0)
-        np.maximum.at(worst, owner, kernel_sums(symbols, begins, self.weights) + self.offset)
-        if len(self.insults):
+        values = kernel_sums(symbols, begins, self.weights) + self.offset
+        if len(self.insults) or len(self.harmless):
             keys = word_keys(symbols, begins)
-            at = np.minimum(np.searchsorted(self.insults, keys), len(self.insults) - 1)
-            known = owner[self.insults[at] == keys]
-            worst[known] = np.maximum(worst[known], self.middle + 1)
+            values[_listed(keys, self.harmless)] = -2
+            insults = _listed(keys, self.insults)
+            values[insults] = np.maximum(values[insults], self.middle + 1)
+        np.maximum.at(worst, owner, values)
         return worst
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -146,6 +151,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.slope * (self.worst_words(texts) - self.middle)))
 
 
+def _listed(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys stand in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
 def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and beginnings of words written with the bytes 96 to 127."""
     symbols = np.frombuffer(b"`" + b"`".join(words), dtype=np.uint8) - 96
@@ -182,6 +194,18 @@ def _insult_marks(toxic: list[set[bytes]], clean: list[set[bytes]]) -> set[bytes
     return {mark for mark in often if innocent[mark] * 50 * len(toxic) <= counts[mark] * len(clean)}
 
 
+def _altered(words: list[bytes], copies: int, seed: int) -> list[bytes]:
+    """Copies of words of four letters or more with a letter inserted, or in every third copy left out, inside the word."""
+    rng, out = np.random.default_rng(seed), {}
+    for word in words:
+        for k in range(copies if len(word) > 3 else 0):
+            skipped = k % 3 == 2
+            at = int(rng.integers(1, len(word) - skipped))
+            letter = b"" if skipped else bytes([int(rng.integers(97, 128))])
+            out[word[:at] + letter + word[at + skipped:]] = None
+    return list(out)
+
+
 def _fit_margin(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, by Newton steps."""
     at = np.zeros(features.shape[1])
@@ -200,7 +224,8 @@ def _fit_margin(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, ridg
 def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     """Learn from labelled texts. Without both kinds of label, every text scores 0.
 
-    Words holding a stem that marks toxic texts are examples of insults; the words of clean texts
+    Words holding a stem that marks toxic texts are examples of insults, and so are altered copies of those that
+    consist mostly of such stems. Other copies serve to place the middle. The words of clean texts
     are examples of others, first a spread of them, then in three
     rounds those that the model finds most insulting.
     """
@@ -219,12 +244,17 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         return nothing
     if not positive:
         return ToxicityModel(nothing.weights, offset=-1.0, slope=SLOPE, insults=found)
+    telling = [w for w in positive if 2 * len(_marks(w) & stems) >= len(_marks(w)) - 1][:ALTERED_WORDS]
+    altered = sorted((w for w in _altered(telling, ALTERED_COPIES, 1) if w not in known), key=hash_of)
+    taught = set(altered)
+    fresh = sorted((w for w in _altered(telling, ALTERED_COPIES, 2) if w not in known and w not in taught), key=hash_of)
+    fresh = fresh[:len(bad)]
     negative = innocent[:3000]
     symbols, begins = _spelled(innocent)
     edges = np.append(begins, len(symbols))
     model = nothing
     for turn in range(4):
-        landmarks = positive[:LANDMARKS // 2] + negative[-(LANDMARKS // 2):]
+        landmarks = positive[:LANDMARKS // 4] + altered[:LANDMARKS // 4] + negative[-(LANDMARKS // 2):]
         vectors = np.zeros((_LETTERS ** 3, len(landmarks)), dtype=np.float32)
         for k, landmark in enumerate(landmarks):
             own = np.append(0, np.frombuffer(landmark, dtype=np.uint8) - 96).astype(np.int64)
@@ -234,24 +264,36 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         values, basis = np.linalg.eigh(kernel_sums(*_spelled(landmarks), vectors).astype(float))
         strong = values > 1e-3
         basis = basis[:, strong] / np.sqrt(values[strong])
-        examples = positive + negative
+        insulting = positive + altered
+        examples = insulting + negative
         near = np.concatenate([kernel_sums(*_spelled(examples[k:k + 500]), vectors) for k in range(0, len(examples), 500)])
-        sign = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
-        weight = np.where(sign > 0, 1 / len(positive), 1 / len(negative))
+        sign = np.where(np.arange(len(examples)) < len(insulting), 1.0, -1.0)
+        weight = np.where(sign > 0, 1 / len(insulting), 1 / len(negative))
         at = _fit_margin(np.column_stack([near @ basis, np.ones(len(near))]), sign, weight)
         model = ToxicityModel((vectors @ (basis @ at[:-1])).astype(np.float32), float(at[-1]))
+        values = np.concatenate([
+            kernel_sums(symbols[edges[k]:edges[min(k + 50_000, len(begins))]],
+                        begins[k:k + 50_000] - edges[k], model.weights) for k in range(0, len(begins), 50_000)])
         if turn < 3:
-            values = np.concatenate([
-                kernel_sums(symbols[edges[k]:edges[min(k + 50_000, len(begins))]],
-                            begins[k:k + 50_000] - edges[k], model.weights) for k in range(0, len(begins), 50_000)])
             hard = [innocent[k] for k in np.argsort(-values, kind="stable")[:1000]]
             negative = list(dict.fromkeys(negative + hard[::-1])) if turn else negative + hard[::-1]
+    harmless = _common_words([innocent[k] for k in np.flatnonzero(values + model.offset > -0.5)], good, bad)
+    if harmless:
+        model.harmless = np.sort(word_keys(*_spelled(harmless)))
     worst = np.concatenate([model.worst_words(texts[k:k + 100]) for k in range(0, len(texts), 100)])
-    model = _calibrated(model, worst, np.array(toxic))
+    changed = kernel_sums(*_spelled(fresh), model.weights) + model.offset if fresh else np.zeros(0)
+    model = _calibrated(model, np.append(worst, changed), np.append(np.array(toxic), np.ones(len(fresh), dtype=bool)))
     model.insults = found
     return model
 
 
+def _common_words(words: list[bytes], clean: list[set[bytes]], toxic: list[set[bytes]]) -> list[bytes]:
+    """Those of ``words`` in at least three clean texts and no larger part of the toxic ones."""
+    wanted = set(words)
+    here, there = (Counter(w for own in texts for w in own & wanted) for texts in (clean, toxic))
+    return [w for w in words if here[w] >= 3 and here[w] * len(toxic) >= there[w] * len(clean)]
+
+
 def hash_of(word: bytes) -> int:
     """An order of words that has nothing to do with their letters."""
     return zlib.crc32(word) * 2654435761 % (1 << 32)
