@@ -30,3 +30,20 @@ def test_notices_in_texts(spark):
     assert (found[1, "MIT"].coverage, found[1, "MIT"].first_word, found[1, "MIT"].last_word) == (1, 40, 44)
     assert 0.9 < found[2, "Apache-2.0"].coverage < 1
     assert license_notices(documents(spark, rows).where("false")).count() == 0
+
+
+def named(spark, texts, **options):
+    found = license_notices(documents(spark, list(enumerate(texts))), **options).collect()
+    return [sorted(r.license for r in found if r.doc_id == k) for k in range(len(texts))]
+
+
+def test_usual_wordings_of_common_licenses(spark):
+    """The notices are made up for the test in the wordings that projects use."""
+    texts = {
+        "Licensed under the MIT License": "MIT", "This code is distributed under a BSD 3-Clause license.": "BSD-3-Clause",
+        "Released under the ISC license": "ISC", "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "licensed under the LGPLv3": "LGPL-3.0",
+        "Available under the terms of the GNU Affero General Public License v3.0": "AGPL-3.0", "Released under CC0 1.0": "CC0-1.0",
+        "(c) A. Person. All rights reserved.": "LicenseRef-All-Rights-Reserved", "Licensed under Apache 2.0": "Apache-2.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC"}
+    assert named(spark, list(texts)) == [[name] for name in texts.values()]
