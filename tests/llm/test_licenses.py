@@ -47,3 +47,14 @@ def test_usual_wordings_of_common_licenses(spark):
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.": "ISC"}
     assert named(spark, list(texts)) == [[name] for name in texts.values()]
+
+
+def test_relatives_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"], "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"]}
+    assert named(spark, list(texts)) == list(texts.values())
