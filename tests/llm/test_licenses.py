@@ -58,3 +58,9 @@ def test_relatives_are_told_apart(spark):
         "Licensed under the Apache License, Version 1.1.": [],
         "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"]}
     assert named(spark, list(texts)) == list(texts.values())
+
+
+def test_copies_of_a_notice_that_follow_each_other(spark):
+    notice = "Licensed under the Apache License, Version 2.0. "
+    assert named(spark, [f"the {notice * 2}the"]) == [["Apache-2.0"]]
+    assert named(spark, [f"the {notice * 2}the"], notices={"own": [notice]}) == [["own"]]
