@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import stored
+from vitrine.llm.components import stored, with_row_keys, without_row_keys
 from vitrine.llm.exact_dedup import drop_exact_duplicates
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.shingle_join import one_of_each_group
@@ -44,11 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that repeats nothing stays as it is, and a document of which nothing
     is left goes. ``n_chars`` follows the text.
     """
+    columns, docs = docs.columns, with_row_keys(spark, docs)
     cut = repeated_words(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("cut"))
     text = F.coalesce("cut", "text")
-    return (docs.join(cut, "doc_id", "left").where("cut is null or cut <> ''")
-            .withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut")))
-            .withColumn("text", text).select(docs.columns))
+    return without_row_keys(
+        docs.join(cut, "doc_id", "left").where("cut is null or cut <> ''")
+        .withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut")))
+        .withColumn("text", text), columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, drop_copies, drop_near_copies, run
+from tests.llm.helpers import documents
 from vitrine.llm.components import stored
 
 
@@ -16,3 +17,19 @@ def test_stages_keep_columns_and_only_drop_rows(spark):
         assert len(ids) * 0.6 < len(left) <= len(ids), name
         ids = left
     assert {r.doc_id for r in run(spark, root).collect()} == ids
+
+
+def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
+    words = [f"w{k}" for k in range(200)]
+    copy, near = " ".join(words[:40]), " ".join(words[:39] + ["x"])
+    rows = [(1, copy), (1, copy), (None, copy), (2, "other"), (None, "other"), (None, "own")]
+    left = drop_copies(spark, documents(spark, rows), "").collect()
+    assert sorted(r.text for r in left) == sorted([copy, "other", "own"])
+    assert {(r.doc_id, r.text) for r in left} == {(1, copy), (2, "other"), (None, "own")}
+    left = drop_near_copies(spark, documents(spark, [(1, copy), (1, near), (None, near), (None, "own")]), "").collect()
+    assert len(left) == 2 and {r.doc_id for r in left} == {1, None}
+
+    passage = " ".join(words[50:80])
+    rows = [(1, f"a {passage}"), (5, f"b {passage}"), (5, f"c {passage}"), (5, f"d {passage}"), (None, f"e {passage}")]
+    left = cut_repeated_passages(spark, documents(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in left) == [("1", f"a {passage}"), ("5", "b"), ("5", "c"), ("5", "d"), ("None", "e")]

@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a table of edges."""
+"""What the corpus jobs share: stored steps, row keys, and connected components of a graph held as edges."""
 
 from __future__ import annotations
 
@@ -15,6 +15,33 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with an id in ``doc_id`` that no other row has, and the id given to it in ``given_id``.
+
+    Ids that are unique and not NULL stay, and nothing is stored. Otherwise the rows are stored with
+    their places: the first row of each id keeps it, and all others come after the largest id.
+    """
+    counts = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if counts.isEmpty():
+        return docs.withColumn("given_id", F.col("doc_id"))
+    rows = stored(spark, docs.withColumn("row_place", F.monotonically_increasing_id()), "row-keys")
+    most = rows.agg(F.max("doc_id")).first()[0] or 0
+    later = F.col("row_place") + F.lit(most + 1)
+    named, unnamed = rows.where("doc_id is not null"), rows.where("doc_id is null")
+    repeated = (named.groupBy("doc_id").agg(F.min("row_place").alias("first_place"), F.count("*").alias("n"))
+                .where("n > 1").select("doc_id", "first_place"))
+    keyed = (named.join(repeated, "doc_id", "left")
+             .withColumn("row_key", F.when(F.coalesce(F.col("first_place") == F.col("row_place"), F.lit(True)),
+                                           F.col("doc_id")).otherwise(later)).drop("first_place"))
+    return (keyed.unionByName(unnamed.withColumn("row_key", later)).drop("row_place")
+            .withColumnsRenamed({"doc_id": "given_id", "row_key": "doc_id"}))
+
+
+def without_row_keys(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The given ``columns`` of rows from ``with_row_keys``, with the ids that they came with."""
+    return rows.select(*(F.col("given_id").alias("doc_id") if c == "doc_id" else F.col(f"`{c}`") for c in columns))
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the smallest node it can reach: ``node, component``.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import stored
+from vitrine.llm.components import stored, with_row_keys, without_row_keys
 
 FAN_IN = 16
 SPACES = " \t\n\x0b\f\r"
@@ -59,7 +59,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns.
 
-    ``doc_id`` should be unique; rows that repeat an id stay or go together.
+    Each row stays or goes by itself, also where ids repeat or are NULL.
     """
-    kept = exact_duplicates(spark, docs).groupBy("doc_id").agg(F.max("kept").alias("stays")).where("not stays")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_keys(spark, docs)
+    gone = exact_duplicates(spark, rows).where("not kept").select("doc_id")
+    return without_row_keys(rows.join(gone, "doc_id", "left_anti"), docs.columns)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components, stored
+from vitrine.llm.components import connected_components, stored, with_row_keys, without_row_keys
 from vitrine.llm.gram_exchange import (NO_ID, PACKED, document_bucket, document_bucket_column, gathered, pack, unpack,
                                        width_of)
 from vitrine.llm.word_hashes import shingle_sets, split_words, text_chunks
@@ -247,10 +247,10 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS,
                       percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its shingle group.
+    """The row of each shingle group in ``docs`` that has the smallest id.
 
-    Rows without an id are kept: nothing names them as another's copy.
+    Of rows that repeat an id one counts as the first; the others and rows without an id come last.
     """
-    groups = shingle_groups(spark, docs, width, percent)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    rows = with_row_keys(spark, docs)
+    gone = shingle_groups(spark, rows, width, percent).where("doc_id <> component_id").select("doc_id")
+    return without_row_keys(rows.join(gone, "doc_id", "left_anti"), docs.columns)
