@@ -62,3 +62,13 @@ def test_empty_and_repeated_rows(spark):
     assert similar_vectors(spark, df.where("false")).count() == 0
     assert sorted((str(r.vec_id), r.n_links, r.component_id) for r in similar_vectors(spark, df).collect()) == [
         ("1", 2, 1), ("1", 2, 1), ("None", 2, 1)]
+
+
+def test_vectors_of_other_lengths_cost_no_links(spark):
+    rng = np.random.default_rng(3)
+    alike = np.ones(8) + rng.normal(0, 0.02, (20, 8))
+    others = rng.normal(0, 1, (600, 5))
+    rows = [(k, v.tolist(), 1) for k, v in enumerate([*alike, *others])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark, table).collect()}
+    assert all(found[k] == (19, 0) for k in range(20))

@@ -59,7 +59,7 @@ def similar_vectors(spark: SparkSession, table: DataFrame, cosine: float = COSIN
 
     Takes ``vec_id``, ``embedding`` and ``label``; further columns are ignored.
     Two vectors link when their labels are equal and not NULL and their cosine
-    in double precision is at least ``cosine``. ``n_links`` counts the other vectors linked
+    in double precision is at least ``cosine``; vectors of different lengths never do. ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the smallest ``vec_id`` reachable over links,
     and ``kept`` marks the vector of that id. Vectors that are NULL, zero or
     hold NULL or non-finite components link with nothing. Rows that repeat an id are vectors of
@@ -95,6 +95,7 @@ def similar_vectors(spark: SparkSession, table: DataFrame, cosine: float = COSIN
                 units.append(unit.tobytes())
             yield pa.RecordBatch.from_pydict({
                 "node": batch.column("node"), "label": batch.column("label"), "copies": batch.column("copies"),
+                "size": pa.array([len(v) for v in rows["vector"]], pa.int32()),
                 "unit": pa.array(units, pa.binary()), "codes": pa.array(codes, pa.list_(pa.int64()))})
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -106,7 +107,7 @@ def similar_vectors(spark: SparkSession, table: DataFrame, cosine: float = COSIN
         for low, high in zip(cuts[:-1], cuts[1:]):
             part = rows.slice(low, high - low)
             units = [np.frombuffer(u) for u in part.column("unit").to_pylist()]
-            if high - low < 2 or len({len(u) for u in units}) > 1:
+            if high - low < 2:
                 continue
             sides = block[low:high] if unit[1, low] != unit[2, low] else None
             first, label = linked_vectors(np.stack(units), np.stack(part.column("codes").to_numpy()), hashed[low], sides, cosine)
@@ -116,9 +117,9 @@ def similar_vectors(spark: SparkSession, table: DataFrame, cosine: float = COSIN
 
     label_type = table.schema["label"].dataType.simpleString()
     signed = stored(spark, distinct.mapInArrow(
-        sign, f"node long, label {label_type}, copies long, unit binary, codes array<long>"), "signed-vectors")
-    cells = (signed.select("node", "label", F.posexplode("codes").alias("hashed", "code"))
-             .select("node", "hashed", F.xxhash64("label", "hashed", "code").alias("cell")))
+        sign, f"node long, label {label_type}, copies long, size int, unit binary, codes array<long>"), "signed-vectors")
+    cells = (signed.select("node", "label", "size", F.posexplode("codes").alias("hashed", "code"))
+             .select("node", "hashed", F.xxhash64("label", "size", "hashed", "code").alias("cell")))
     crowded = (cells.groupBy("cell").count().where("count > 1")
                .select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks")))
     bins = max(16, count * tables // 100_000)
