@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, piece_bpe, sharding, shingle_join,
-                         substring_dedup, token_records, toxicity)
+from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, piece_bpe, prefix_trie, sharding,
+                         shingle_join, substring_dedup, token_records, toxicity)
 from vitrine.session import scratch_path
 from vitrine.sources.tables import read_table
 
@@ -90,3 +90,10 @@ def piece_digests(spark: SparkSession, root: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document among eight shards, and its shard after adding one."""
     return sharding.assign_shards(read_table(spark, root, "documents"), SHARDS)
+
+
+def conversation_trie(spark: SparkSession, turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """All common beginnings of conversations as tree nodes, each with a digest of the conversations that end there."""
+    nodes, members = prefix_trie.prefix_trie(spark, turns, conversations)
+    return (nodes.join(prefix_trie.member_digests(members), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256))).drop("digest"))
