@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, piece_bpe, prefix_trie, sharding,
+from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, piece_bpe, prefix_trie, quality, sharding,
                          shingle_join, substring_dedup, token_records, toxicity)
 from vitrine.session import scratch_path
 from vitrine.sources.tables import read_table
@@ -97,3 +97,10 @@ def conversation_trie(spark: SparkSession, turns: DataFrame, conversations: Data
     nodes, members = prefix_trie.prefix_trie(spark, turns, conversations)
     return (nodes.join(prefix_trie.member_digests(members), ["conv_id", "depth"], "left")
             .withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256))).drop("digest"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are good enough to train on, by counted rules and by what the labels teach."""
+    docs = read_table(spark, root, "documents")
+    return quality.rate_documents(docs, quality.train_quality(docs, read_table(spark, root, "labels"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
