@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, piece_bpe, prefix_trie, quality, sharding,
-                         shingle_join, substring_dedup, token_records, toxicity)
+from vitrine.llm import (embedding_dedup, exact_dedup, licenses, packing, periodic_runs, piece_bpe, prefix_trie, quality,
+                         sharding, shingle_join, substring_dedup, token_records, toxicity)
 from vitrine.session import scratch_path
 from vitrine.sources.tables import read_table
 
@@ -104,3 +104,16 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     return quality.rate_documents(docs, quality.train_quality(docs, read_table(spark, root, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often each text repeats phrases in a row, its longest repetition by number of repeats, and digests of the rest."""
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"),
+                                                    (-r["period"]).alias("period"), r["length"].alias("length")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs).withColumn("first", F.when(F.size("runs") > 0, F.array_max(ranked)))
+    start, period, length = -F.col("first.start"), -F.col("first.period"), F.col("first.length")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
