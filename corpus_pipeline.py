@@ -4,6 +4,10 @@ Every stage takes the session, the documents that its predecessor kept and the
 folder of the tables, and returns a DataFrame. All but the last return the
 columns of ``documents``. ``run`` writes each stage's result to the shared
 folder and reads it back for the next.
+
+A NULL text counts as an empty one, and such documents stay unless they are copies.
+Rows that repeat an id or have none are judged one by one. Further columns
+pass through whatever their names are. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import stored, with_row_keys, without_row_keys
+from vitrine.llm.components import hold_columns, restore_columns, stored, with_row_keys, without_row_keys
 from vitrine.llm.exact_dedup import drop_exact_duplicates
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.shingle_join import one_of_each_group
@@ -25,7 +29,7 @@ from vitrine.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are more likely harmless than toxic."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return restore_columns(score_toxicity(hold_columns(docs), model).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that repeats nothing stays as it is, and a document of which nothing
     is left goes. ``n_chars`` follows the text.
     """
-    columns, docs = docs.columns, with_row_keys(spark, docs)
+    columns, docs = docs.columns, with_row_keys(spark, docs, ("doc_id", "text", "n_chars"))
     cut = repeated_words(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("cut"))
     text = F.coalesce("cut", "text")
     return without_row_keys(

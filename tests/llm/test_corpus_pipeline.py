@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 from corpus_pipeline import STAGES, cut_repeated_passages, drop_copies, drop_near_copies, run
 from tests.llm.helpers import documents
@@ -33,3 +34,19 @@ def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
     rows = [(1, f"a {passage}"), (5, f"b {passage}"), (5, f"c {passage}"), (5, f"d {passage}"), (None, f"e {passage}")]
     left = cut_repeated_passages(spark, documents(spark, rows), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in left) == [("1", f"a {passage}"), ("5", "b"), ("5", "c"), ("5", "d"), ("None", "e")]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["given_id", "cut", "toxicity", "row_place", "first_place", "row_key", "column 1", "digest", "kept"]
+    words = [f"w{k}" for k in range(3000)]
+    rows = [(1, " ".join(words)), (1, None), (2, " ".join(words[::-1] * 20)), (2, ""), (None, "a b " + " ".join(words[40:80]))]
+    docs = documents(spark, rows).selectExpr("*", *(f"concat('{n} ', doc_id) as `{n}`" for n in names))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    folder = tempfile.mkdtemp(prefix="vitrine-labels-")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    for table in (docs, docs.where("doc_id = 1 and text is not null"), docs.limit(0)):
+        for name, stage in STAGES[:-1]:
+            kept = stage(spark, table, folder)
+            assert kept.columns == table.columns, name
+            for row in kept.collect():
+                assert [row[n] for n in names] == [row.doc_id and f"{n} {row.doc_id}" for n in names], name

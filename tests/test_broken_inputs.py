@@ -1,10 +1,12 @@
 """Old, damaged and awkward input files; their contents are made up for the tests."""
 
+import json
 import os
 import time
 
 import pytest
 
+from vitrine.functions import json_array_elements
 from vitrine.sources import delimited, json_files
 from vitrine.streaming.folder_feed import read_landing, start_ingest
 
@@ -44,6 +46,27 @@ def test_truncated_export_raises(spark, tmp_path):
             read(spark, str(tmp_path), json_files.LANDING_SCHEMA).collect()
 
 
+@pytest.mark.parametrize("text", ['[{"item_key": "1"}][{"item_key": "2"}]', '[{"item_key": "1"}] rest', '{"item_key": "1"}'])
+def test_exports_with_more_or_other_than_one_array_raise(spark, tmp_path, text):
+    (tmp_path / "more.json").write_text(text)
+    with pytest.raises(Exception, match="more.json"):
+        json_files.read_json_array(spark, str(tmp_path), json_files.LANDING_SCHEMA).collect()
+    with pytest.raises(Exception, match="more.json"):
+        json_files.read_json_array_positions(spark, str(tmp_path), json_files.LANDING_SCHEMA).collect()
+    with pytest.raises(Exception, match="more.json"):
+        json_files.read_json_inferred(spark, str(tmp_path))
+
+
+def test_elements_are_told_apart_by_type(spark):
+    record = '{"item_key": "a \\" ] {", "item_key": "b", "n": {"x": [1, "}"]}}'
+    text = json.dumps(['{"item_key": "x"}', 5, None, [{}], True, "", "{", "\\"])[:-1] + f", {record}, {{}}]"
+    texts = [text, " [] \n", '[{"a": 1}],"end":0}', '[1]}', "[1,]", "{}", "5", "null", "", '["' + "é{" * 100_000 + '"]', None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, content string")
+    found = [r.e and [x.is_object for x in r.e] for r in
+             frame.select("i", json_array_elements("content").alias("e")).orderBy("i").collect()]
+    assert found == [[False] * 8 + [True, True], [], *[None] * 7, [False], None]
+
+
 def test_failed_refresh_keeps_the_old_snapshot(spark, tmp_path):
     export, snapshot = tmp_path / "export", str(tmp_path / "snapshot")
     export.mkdir()

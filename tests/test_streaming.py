@@ -84,6 +84,9 @@ def test_folder_stream_scenario(spark):
     kept = {r["item_key"]: r for r in latest.read().collect()}
     assert len(kept) == 13 and kept[f"{3:011d}"]["author"] == "new"
     assert "a.json" in os.listdir(os.path.join(archive, folder.lstrip("/")))
+    folder_feed.archive_landed(spark, folder, landing, archive)
+    assert sorted(os.listdir(folder)) == ["G.JSON", "f.json.tmp", "retry"]
+    assert "i.json" in os.listdir(os.path.join(archive, folder.lstrip("/")))
 
 
 def test_merge_latest_keeps_the_later_record_and_reads_bucketed_table_without_shuffle(spark):

@@ -6,6 +6,11 @@
 The job is ``<plans module>.<function>``; every such function takes the
 session and the folder holding the tables. ``--output`` writes the result as
 Parquet; otherwise up to ``--show`` rows are printed.
+
+Jobs that keep tables up to date have commands of their own; ``--help`` after
+the command lists its arguments, and ``--master`` before it sets the master:
+
+    python -m vitrine database-feed /data/incoming --archive /data/archive ...
 """
 
 from __future__ import annotations
@@ -15,11 +20,28 @@ import importlib
 import os
 import sys
 
+COMMANDS = {
+    "database-feed": "vitrine.streaming.database_feed",
+}
+
+
+def run_command(argv: list[str]) -> int:
+    """Run one of ``COMMANDS``: ``[--master MASTER] COMMAND ARGUMENT...``."""
+    from vitrine.session import build_session
+
+    master = argv[1] if argv[0] == "--master" else None
+    command, *rest = argv[2:] if master else argv
+    spark = build_session(master, f"vitrine {command}", shuffle_partitions=None if not master else 8)
+    importlib.import_module(COMMANDS[command]).main(spark, rest)
+    return 0
 
 
 def main(argv: list[str] | None = None) -> int:
     from vitrine.session import build_session
 
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and (argv[0] in COMMANDS or argv[0] == "--master" and argv[2:] and argv[2] in COMMANDS):
+        return run_command(argv)
     parser = argparse.ArgumentParser(prog="vitrine", description="Run a vitrine job over a folder of tables.")
     parser.add_argument("job", help="plans module and function, e.g. catalogue_reports.top_authors")
     parser.add_argument("root", help="folder holding the <table>.parquet inputs")

@@ -2,6 +2,7 @@
 
 from vitrine.functions.dates import (RunClock, date_or_bare_year, first_year, leading_year,
                                      plausible_year, strict_date, utc_date, utc_year)
+from vitrine.functions.json_text import is_json_array, json_array_elements
 from vitrine.functions.numbers import (is_signed_integer_text, lenient_int, percent, percent_text,
                                        rounded_mean)
 from vitrine.functions.predicates import differs, is_present, not_in, outside
@@ -9,7 +10,7 @@ from vitrine.functions.text import char_length, ellipsize, lowercase, prefix, ti
 
 __all__ = [
     "RunClock", "char_length", "date_or_bare_year", "differs", "ellipsize", "first_year",
-    "is_present", "is_signed_integer_text", "leading_year", "lenient_int", "lowercase", "not_in", "outside",
+    "is_json_array", "is_present", "is_signed_integer_text", "json_array_elements", "leading_year", "lenient_int", "lowercase", "not_in", "outside",
     "percent", "percent_text", "plausible_year", "prefix", "rounded_mean", "strict_date",
     "title_case", "trim_spaces", "utc_date", "utc_year",
 ]

@@ -15,12 +15,26 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def hold_columns(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """``docs`` with all columns but the ``used`` ones named by their place, so that no step's own columns clash."""
+    return docs.toDF(*(c if c in used else f"column {k}" for k, c in enumerate(docs.columns)))
+
+
+def restore_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The given ``columns`` of rows from ``hold_columns`` under their first names."""
+    held = ((f"column {k}", c) for k, c in enumerate(columns))
+    return rows.select(*(F.col(f"`{h}`").alias(c) if h in rows.columns else F.col(c) for h, c in held))
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """``docs`` with an id in ``doc_id`` that no other row has, and the id given to it in ``given_id``.
 
+    Columns that are not ``used`` are held under other names.
+
     Ids that are unique and not NULL stay, and nothing is stored. Otherwise the rows are stored with
     their places: the first row of each id keeps it, and all others come after the largest id.
     """
+    docs = hold_columns(docs, used)
     counts = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
     if counts.isEmpty():
         return docs.withColumn("given_id", F.col("doc_id"))
@@ -38,8 +52,8 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def without_row_keys(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The given ``columns`` of rows from ``with_row_keys``, with the ids that they came with."""
-    return rows.select(*(F.col("given_id").alias("doc_id") if c == "doc_id" else F.col(f"`{c}`") for c in columns))
+    """The given ``columns`` of rows from ``with_row_keys``, with the names and ids that they came with."""
+    return restore_columns(rows.drop("doc_id").withColumnRenamed("given_id", "doc_id"), columns)
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ REPEATED_WINDOW = 3
 BUCKET_BITS = 16
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (1, 2, 3)
+FEATURE_BYTES = 1 << 18
 # Averages are small numbers; this brings them to a size that the penalty on weights suits.
 _SCALE = 30.0
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -61,28 +62,28 @@ def _grams(data: np.ndarray, offsets: np.ndarray, words: Words) -> Iterator[tupl
             yield (total[inside] * np.uint64(0xD6E8FEB86659FD93)) >> shift, owner[:count][inside]
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's buckets in ascending order, with their parts of its n-grams."""
-    for _, data, offsets in text_chunks(texts):
-        documents = len(offsets) - 1
-        keys, shares = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-        for buckets, docs in _grams(data, offsets, split_words(data, offsets)):
-            found, counts = np.unique((docs.astype(np.int64) << BUCKET_BITS) + buckets.astype(np.int64), return_counts=True)
-            keys.append(found)
-            shares.append(_SCALE * counts / np.bincount(docs, minlength=documents)[found >> BUCKET_BITS])
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        shares = np.bincount(place, np.concatenate(shares), minlength=len(found))
-        edges = np.searchsorted(found, np.arange(documents + 1) << BUCKET_BITS)
-        for first, last in zip(edges[:-1], edges[1:]):
-            yield found[first:last] & ((1 << BUCKET_BITS) - 1), shares[first:last]
+    documents = len(offsets) - 1
+    keys, shares = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+    for buckets, docs in _grams(data, offsets, split_words(data, offsets)):
+        found, counts = np.unique((docs.astype(np.int64) << BUCKET_BITS) + buckets.astype(np.int64), return_counts=True)
+        keys.append(found)
+        shares.append(_SCALE * counts / np.bincount(docs, minlength=documents)[found >> BUCKET_BITS])
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    shares = np.bincount(place, np.concatenate(shares), minlength=len(found))
+    edges = np.searchsorted(found, np.arange(documents + 1) << BUCKET_BITS)
+    for first, last in zip(edges[:-1], edges[1:]):
+        yield found[first:last] & ((1 << BUCKET_BITS) - 1), shares[first:last]
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = list(_features(batch.column(2)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([b for b, _ in found], pa.list_(pa.int32())),
-             pa.array([s for _, s in found], pa.list_(pa.float64()))], names=["calibrates", "label", "buckets", "shares"])
+        for first, data, offsets in text_chunks(batch.column(2), FEATURE_BYTES):
+            found, here = list(_features(data, offsets)), batch.slice(first, len(offsets) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [here.column(0), here.column(1), pa.array([b for b, _ in found], pa.list_(pa.int32())),
+                 pa.array([s for _, s in found], pa.list_(pa.float64()))], names=["calibrates", "label", "buckets", "shares"])
 
 
 @F.udf(VectorUDT())

@@ -14,6 +14,7 @@ insult with a letter inserted or left out. A text is as toxic as its worst word.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -135,14 +136,17 @@ class ToxicityModel:
         """
         symbols, begins, owner = spell(texts)
         worst = np.full(len(texts), -2.0)
+        np.maximum.at(worst, owner, self.word_values(symbols, begins))
+        return worst
+
+    def word_values(self, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
         values = kernel_sums(symbols, begins, self.weights) + self.offset
         if len(self.insults) or len(self.harmless):
             keys = word_keys(symbols, begins)
             values[_listed(keys, self.harmless)] = -2
             insults = _listed(keys, self.insults)
             values[insults] = np.maximum(values[insults], self.middle + 1)
-        np.maximum.at(worst, owner, values)
-        return worst
+        return values
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -222,7 +226,12 @@ def _fit_margin(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, ridg
 
 
 def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """Learn from labelled texts. Without both kinds of label, every text scores 0.
+    """Learn from labelled texts. Without both kinds of label, every text scores 0."""
+    return fit_words(_word_sets(texts), toxic)
+
+
+def fit_words(words: list[set[bytes]], toxic: list[bool]) -> ToxicityModel:
+    """Learn from the distinct words of labelled texts, spelled with the bytes 96 to 127.
 
     Words holding a stem that marks toxic texts are examples of insults, and so are altered copies of those that
     consist mostly of such stems. Other copies serve to place the middle. The words of clean texts
@@ -230,7 +239,6 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     rounds those that the model finds most insulting.
     """
     nothing = ToxicityModel(np.zeros(_LETTERS ** 3, dtype=np.float32))
-    words = _word_sets(texts)
     bad, good = ([w for w, t in zip(words, toxic) if t is kind] for kind in (True, False))
     marks = _insult_marks(bad, good) if bad and good else set()
     whole = sorted(mark[1:-1] for mark in marks if mark[:1] == mark[-1:] == b"`")
@@ -280,7 +288,7 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     harmless = _common_words([innocent[k] for k in np.flatnonzero(values + model.offset > -0.5)], good, bad)
     if harmless:
         model.harmless = np.sort(word_keys(*_spelled(harmless)))
-    worst = np.concatenate([model.worst_words(texts[k:k + 100]) for k in range(0, len(texts), 100)])
+    worst = np.array([max(model.word_values(*_spelled(list(own))), default=-2.0) if own else -2.0 for own in words])
     changed = kernel_sums(*_spelled(fresh), model.weights) + model.offset if fresh else np.zeros(0)
     model = _calibrated(model, np.append(worst, changed), np.append(np.array(toxic), np.ones(len(fresh), dtype=bool)))
     model.insults = found
@@ -316,16 +324,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_
     """Fit a model on at most ``toxic_texts`` and ``clean_texts`` labelled texts of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; an id labelled both ways counts as
-    toxic, NULLs are left out. The texts are chosen by a hash of the id and
-    gathered on the driver.
+    toxic, NULLs are left out. The texts are chosen by a hash of the id. Only their distinct words are sent on, to
+    the one task that fits the model, and only the model returns from there.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for kind, most in ((1, toxic_texts), (0, clean_texts))]
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("doc_id", "toxic", "text").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return fit_toxicity([r.text or "" for r in rows], [r.toxic == 1 for r in rows])
+    words = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+             .select((F.col("toxic") == 1).alias("toxic"), "text").mapInArrow(_distinct_words, "toxic boolean, words binary"))
+    fitted = words.repartition(1).mapInArrow(_fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit_words([], [])
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [b"`".join(sorted(_word_sets([text or ""])[0])) for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["toxic", "words"])
+
+
+def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((words, toxic) for batch in batches for toxic, words in zip(*(c.to_pylist() for c in batch.columns)))
+    model = fit_words([set(words.split(b"`")) - {b""} for words, _ in rows], [toxic for _, toxic in rows])
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

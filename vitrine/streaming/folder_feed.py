@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions import char_length, trim_spaces
+from vitrine.functions import char_length, json_array_elements, trim_spaces
 from vitrine.operators.quality import bad_date_flag
+from vitrine.sources.paths import move_to_archive, source_file_name
 from vitrine.sources.versioned import VersionedTable
 
 RECORD_FIELDS = ["item_key", "item_name", "author", "created_text", "object_type", "region", "department", "city",
@@ -40,17 +41,20 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
     """A stream of whole files (name, modification time, text) for new ``*.json`` files in one folder.
 
     The glob is case-sensitive and subfolders are not read. With
-    ``archive_dir`` each file is moved there once a later batch has committed.
+    ``archive_dir`` each file is moved there once a later batch has committed;
+    ``archive_landed`` moves those of the last one.
     Files are read whatever their age: the stream remembers every name it has
     read, which takes some hundred bytes of the Spark driver's memory a file.
+    A batch that runs again after a stop passes over files that were archived in the meantime.
     """
-    reader = spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
+    reader = (spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
+              .option("ignoreMissingFiles", True))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        source_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"))
 
@@ -58,20 +62,16 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
 def parse_drops(files: DataFrame) -> DataFrame:
     """One landing row per array element of each file, classified by kind.
 
-    The array is parsed with raw-text elements, then each object element
-    with the declared record schema: a missing field is NULL and extra
-    fields are dropped. A file counts as an array only if its whole text is one JSON value:
-    put into an object before another key, it must leave both keys readable.
+    Each object element is parsed with the declared record schema: a missing
+    field is NULL and extra fields are dropped.
     """
-    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), "content", F.lit(',"end":0}')))
-    elements = F.when(wrapped == F.array(F.lit("v"), F.lit("end")),
-                      F.from_json("content", "array<string>", {"allowSingleQuotes": "false"}))
-    exploded = files.select("file_name", "arrived_at", elements.isNull().alias("_bad_file"),
-                            F.posexplode_outer(elements).alias("position", "_element"))
-    is_object = F.json_object_keys("_element").isNotNull()
+    parsed = files.select("file_name", "arrived_at", json_array_elements("content").alias("_elements"))
+    exploded = parsed.select("file_name", "arrived_at", F.col("_elements").isNull().alias("_bad_file"),
+                             F.posexplode_outer("_elements").alias("position", "_element"))
+    is_object = F.col("_element.is_object")
     kind = (F.when(F.col("_bad_file"), F.lit("file")).when(F.col("position").isNull(), F.lit("empty"))
             .when(is_object, F.lit("object")).otherwise(F.lit("record")))
-    record = F.when(kind == "object", F.from_json("_element", RECORD_SCHEMA))
+    record = F.when(kind == "object", F.from_json("_element.text", RECORD_SCHEMA))
     return exploded.select("file_name", "arrived_at", F.col("position").cast("int").alias("position"),
                            kind.alias("kind"), *[record[f].alias(f) for f in RECORD_FIELDS])
 
@@ -86,6 +86,18 @@ def start_ingest(spark: SparkSession, folder: str, landing: str, checkpoint: str
     return writer.start()
 
 
+def archive_landed(spark: SparkSession, folder: str, landing: str, archive_dir: str) -> int:
+    """Move the files whose rows the landing table holds out of the watched folder; returns their number.
+
+    The stream itself archives a batch's files when a later batch ends, so the last ones stay behind
+    when it stops. Call this after the stream has ended. Files that are still to be read stay.
+    """
+    waiting = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+               .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name")))
+    landed = waiting.join(read_landing(spark, landing).select("file_name"), "file_name", "left_semi")
+    return move_to_archive(spark, folder, (r.file_name for r in landed.select("file_name").toLocalIterator()), archive_dir)
+
+
 TARGET_SCHEMA = RECORD_SCHEMA
 REJECT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("position", T.IntegerType()),
                               T.StructField("kind", T.StringType())])
