@@ -22,6 +22,7 @@ import sys
 
 COMMANDS = {
     "database-feed": "vitrine.streaming.database_feed",
+    "warehouse-refresh": "vitrine.plans.refresh",
 }
 
 
@@ -31,8 +32,10 @@ def run_command(argv: list[str]) -> int:
 
     master = argv[1] if argv[0] == "--master" else None
     command, *rest = argv[2:] if master else argv
-    spark = build_session(master, f"vitrine {command}", shuffle_partitions=None if not master else 8)
-    importlib.import_module(COMMANDS[command]).main(spark, rest)
+    module = importlib.import_module(COMMANDS[command])
+    spark = build_session(master, f"vitrine {command}", shuffle_partitions=None if not master else 8,
+                          extra=getattr(module, "SESSION_SETTINGS", None))
+    module.main(spark, rest)
     return 0
 
 

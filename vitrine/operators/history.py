@@ -213,3 +213,19 @@ def check_periods(versions: DataFrame) -> DataFrame:
     overlap = (v.select("*", latest_end.alias("_latest_end")).where(F.col(START) < F.col("_latest_end"))
                .select(KEY, START, F.lit("overlap").alias("kind")))
     return repeated.unionByName(empty).unionByName(overlap)
+
+
+LOGGED_FIELDS = ["item_name", "author", "created_year", "department", "description"]
+
+
+def change_log(versions: DataFrame) -> DataFrame:
+    """One row per field in which a version differs from the one that ended when it started.
+
+    NULL and '' are the same. A key's first version, and one that starts after a withdrawal, follow no other.
+    """
+    before = F.lag(F.struct(END, *LOGGED_FIELDS)).over(Window.partitionBy(KEY).orderBy(START))
+    fields = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f"before.{f}").cast("string").alias("old_value"),
+                                F.col(f).cast("string").alias("new_value")) for f in LOGGED_FIELDS))
+    differing = F.filter(fields, lambda f: F.coalesce(f["old_value"], F.lit("")) != F.coalesce(f["new_value"], F.lit("")))
+    return (versions.withColumn("before", before).where(F.col(f"before.{END}") == F.col(START))
+            .select(KEY, F.col(START).alias("changed_at"), F.inline(differing), "source_system"))

@@ -7,7 +7,8 @@ A small JSON commit recorded after the write names the version, the loads it
 applied and the time applied through, so readers follow the newest commit, a failed step leaves
 the previous state readable, and a restarted replay resumes after the last
 committed step. Closed versions are never rewritten: the archive is the
-union of the closed parts of all committed versions.
+union of the closed parts of all committed versions, but for those that a
+correction has replaced: it writes their rows anew and names them in its commit.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.operators import history
+from vitrine.sources.named_views import publish_view
 from vitrine.sources.paths import exists
 
-_COMMIT_SCHEMA = "version long, path string, applied_through timestamp, loads array<timestamp>, committed_at string"
+_COMMIT_SCHEMA = ("version long, path string, applied_through timestamp, loads array<timestamp>, committed_at string, "
+                  "replaces array<string>")
 
 
 def instant(t: dt.datetime) -> dt.datetime:
@@ -100,13 +103,27 @@ class HistoryStore:
         return (self._read([path]).where(F.col("state") == "current")
                 .select(*history.VERSION_COLUMNS))
 
+    def _archive_paths(self) -> list[str]:
+        replaced = {path for commit in self.commits() for path in commit.get("replaces") or []}
+        return [c["path"] for c in self.commits() if c["path"] not in replaced]
+
     def archive(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
+        if not self.commits():
             return self.spark.createDataFrame([], self.schema)
-        return (self._read([c["path"] for c in commits]).where(F.col("state") == "closed")
+        return (self._read(self._archive_paths()).where(F.col("state") == "closed")
                 .select(*history.VERSION_COLUMNS))
 
+    def publish_names(self, current: str, archive: str) -> None:
+        """Make the two tables readable under names of the catalog, which may outlive the session."""
+        now = self.commits()[-1]["path"]
+        for name, paths, state in ((current, [now], "current"), (archive, self._archive_paths(), "closed")):
+            folders = [f for f in (f"{p}/state={state}" for p in paths) if exists(self.spark, f)]
+            if folders:
+                publish_view(self.spark, name, folders, history.VERSION_COLUMNS)
+            else:
+                # No rows, no folder: an empty selection of the table's other state stands in.
+                publish_view(self.spark, name, [now], history.VERSION_COLUMNS, "false")
+
     def current_at(self, commit: dict) -> DataFrame:
         """The current table as committed by one step (an element of ``commits()``)."""
         return (self._read([commit["path"]]).where(F.col("state") == "current")
@@ -123,7 +140,7 @@ class HistoryStore:
     def versions(self) -> DataFrame:
         return self.current().unionByName(self.archive())
 
-    def _commit(self, out: DataFrame, applied_through, loads: list) -> str:
+    def _commit(self, out: DataFrame, applied_through, loads: list, replaces: list[str] | None = None) -> str:
         commits = self.commits()
         version = commits[-1]["version"] + 1 if commits else 1
         path = f"{self.base}/version={version:08d}-{uuid.uuid4().hex[:8]}"
@@ -138,9 +155,11 @@ class HistoryStore:
             F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
             F.lit(applied_through).cast("timestamp").alias("applied_through"),
             F.array(*[F.lit(t) for t in loads]).cast("array<timestamp>").alias("loads"),
-            F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("committed_at"))
+            F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("committed_at"),
+            F.array(*map(F.lit, replaces or [])).cast("array<string>").alias("replaces"))
         commit.write.mode("errorifexists").json(f"{self.base}/_commits/v{version:08d}")
-        self._log.append({"version": version, "path": path, "applied_through": applied_through, "loads": loads})
+        self._log.append({"version": version, "path": path, "applied_through": applied_through, "loads": loads,
+                          "replaces": replaces})
         if self.names:
             self.current().createOrReplaceTempView(self.names[0])
             self.archive().createOrReplaceTempView(self.names[1])
@@ -176,3 +195,22 @@ class HistoryStore:
         for part in closed_parts:
             out = out.unionByName(part.withColumn("state", F.lit("closed")))
         return self._commit(out, applied_through, [] if load_time is None else [load_time])
+
+    def replace_keys(self, keys: DataFrame, versions: DataFrame) -> str:
+        """Give the keys in ``keys`` the history ``versions``, whatever it was before, and commit.
+
+        The current table is written anew, as in every step. Of the archive, only the parts that hold closed versions of these
+        keys are written again.
+        """
+        closed = F.col("state") == "closed"
+        archive = self._read(self._archive_paths()).where(closed)
+        touched = {r.version for r in archive.join(keys, history.KEY, "left_semi").select("version").distinct().collect()}
+        replaces = [p for p in self._archive_paths() if p.rsplit("version=", 1)[1] in touched]
+        kept = self.current().withColumn("state", F.lit("current"))
+        if replaces:
+            rest = self._read(replaces).where(closed).select(*history.VERSION_COLUMNS, "state")
+            kept = kept.unionByName(rest)
+        state = F.when(F.col(history.END).isNull(), F.lit("current")).otherwise(F.lit("closed"))
+        out = kept.join(keys, history.KEY, "left_anti").select(*history.VERSION_COLUMNS, "state").unionByName(
+            versions.select(*history.VERSION_COLUMNS).withColumn("state", state))
+        return self._commit(out, self.applied_through(), [], replaces)
