@@ -22,6 +22,7 @@ import sys
 
 COMMANDS = {
     "database-feed": "vitrine.streaming.database_feed",
+    "feed-monitor": "vitrine.streaming.feed_monitor",
     "warehouse-refresh": "vitrine.plans.refresh",
 }
 

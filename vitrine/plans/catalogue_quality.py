@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions import percent
 from vitrine.operators import cleaning, quality
 from vitrine.operators.domains import value_domain
 from vitrine.session import scratch_path
@@ -210,3 +211,27 @@ SELECT source_file, record_pos, title, museum_code, group_rows FROM (
          count(*) OVER (PARTITION BY title, museum_code) AS group_rows
   FROM catalogue_records) WHERE rn = 1
 """
+
+
+def museum_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalies of each museum's records and the share of rules they keep, the museums to review first on top."""
+    broken = [F.count_if(rule).alias(rule) for rule in quality.ANOMALY_RULES]
+    museums = _flagged(spark, root).groupBy("museum_code").agg(
+        F.max("museum_name").alias("museum_name"), F.count("*").alias("records"), *broken)
+    judged = len(quality.ANOMALY_RULES) * F.col("records")
+    kept = judged - sum(F.col(rule) for rule in quality.ANOMALY_RULES)
+    return museums.select("museum_code", "museum_name", "records", "missing_key", "bad_date", "unknown_region", "short_description",
+                          percent(kept, judged).alias("score")).orderBy("score", "museum_code")
+
+
+MUSEUM_QUALITY_SCORES_SQL = """
+WITH f AS (""" + FLAG_ANOMALIES_SQL + """),
+p AS (SELECT DISTINCT source_file, record_pos, museum_code, museum_name FROM catalogue_records),
+m AS (SELECT museum_code, max(museum_name) AS museum_name, count(*) AS records,
+             count(*) FILTER (WHERE missing_key) AS missing_key, count(*) FILTER (WHERE bad_date) AS bad_date,
+             count(*) FILTER (WHERE unknown_region) AS unknown_region,
+             count(*) FILTER (WHERE short_description) AS short_description
+      FROM f JOIN p USING (source_file, record_pos) GROUP BY museum_code)
+SELECT *, ((20000 * (4 * records - missing_key - bad_date - unknown_region - short_description) + 4 * records)
+           // (8 * records)) / 100.0 AS score FROM m
+"""

@@ -27,6 +27,8 @@ SELECT n.item_key AS item_key, n.sys_start_time AS changed_at, '{field}' AS fiel
 FROM pairs WHERE coalesce(CAST(o.{field} AS VARCHAR), '') <> coalesce(CAST(n.{field} AS VARCHAR), '')
 """ for field in history.LOGGED_FIELDS)
 
+CORRECTION_SCHEMA = "item_key string, sys_start_time timestamp, correction string, old_end timestamp, new_end timestamp"
+
 
 def _missed_keys(versions: DataFrame, requests: DataFrame) -> DataFrame:
     """Keys with a withdrawal inside a version's period: it would have ended the version, had it been known."""
@@ -51,6 +53,8 @@ def correct_withdrawals(store: HistoryStore, staging_rows: DataFrame, withdrawal
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     keys = written(_missed_keys(store.versions(), withdrawal_rows), "keys")
+    if keys.isEmpty():
+        return spark.createDataFrame([], CORRECTION_SCHEMA)
     wanted = keys.select(F.col(KEY).alias("wanted_key"))
 
     def of_keys(rows: DataFrame) -> DataFrame:
