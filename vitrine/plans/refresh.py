@@ -19,6 +19,7 @@ import argparse
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +95,12 @@ class Warehouse:
         load = staging_rows.where(F.col(LOAD_TS) == F.lit(load_time))
         run = uuid.uuid4().hex[:12]
         folder = f"{self.base}/loads/{run}"
-        report_dimension_violations(self.spark.read.parquet(
-            self._write(warehouse.build_dimension(load), f"{folder}/department_dimension")))
-        self._write(repeated_key_rows(load, current_year), f"{folder}/quarantine")
-        for name, report in REPORTS.items():
-            self._write(report(load), f"{folder}/{name}")
+        tables = {"department_dimension": warehouse.build_dimension(load), "quarantine": repeated_key_rows(load, current_year),
+                  **{name: report(load) for name, report in REPORTS.items()}}
+        # These jobs don't depend on each other, so the cluster may run them side by side.
+        with ThreadPoolExecutor(len(tables)) as together:
+            list(together.map(lambda name: self._write(tables[name], f"{folder}/{name}"), tables))
+        report_dimension_violations(self.spark.read.parquet(f"{folder}/department_dimension"))
 
         candidates = warehouse.production_candidates(load, current_year)
         broken = {r.check_name: r.violations for r in warehouse.load_contract_violations(candidates).collect()
