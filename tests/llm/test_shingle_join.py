@@ -74,3 +74,25 @@ def test_odd_tables(spark):
     assert sorted(rows, key=str) == [(2, 2), (2, 2), (3, 2), (None, 2)]
     assert shingle_groups(spark, df.where("false")).count() == 0
     assert one_of_each_group(spark, df).columns == df.columns
+
+
+def test_hashes_that_agree_in_part_do_not_join_clusters(spark, monkeypatch):
+    clusters, components, hashed = [], shingle_join.connected_components, shingle_join.shingle_sets
+
+    def alike(*args):
+        grams, owners = hashed(*args)
+        grams = (grams >> np.uint64(48) << np.uint64(40)) | np.uint64(5)
+        order = np.lexsort((grams, owners))
+        return grams[order], owners[order]
+
+    def recorded(spark, edges):
+        found = components(spark, edges)
+        clusters.append({r.component for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(shingle_join, "shingle_sets", alike)
+    monkeypatch.setattr(shingle_join, "connected_components", recorded)
+    words = [[f"{letter}{k}" for k in range(40)] for letter in "ab"]
+    rows = list(enumerate(" ".join(w) for one in words for w in (one, one[:-1] + ["changed"])))
+    assert found(shingle_groups(spark, documents(spark, rows))) == {0: (36, 0), 1: (36, 0), 2: (36, 2), 3: (36, 2)}
+    assert len(clusters[0]) == 2

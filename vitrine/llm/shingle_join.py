@@ -1,12 +1,13 @@
 """Grouping documents whose word shingles overlap, found through count vectors.
 
-1. Every distinct shingle is hashed and the corpus is asked which shingles
-   occur in several documents. A document that shares fewer than the required
-   part of its own set cannot have a partner and leaves here.
+1. Every distinct shingle is hashed. Of each set the half with the smallest
+   hashes is sent out to learn which of them occur in several documents. Linked sets
+   have a good part of these in common, so a document that shares fewer
+   cannot have a partner and leaves here.
 2. Among the rest, two linked sets must share one of their rarest shingles, so
-   sets are gathered into clusters around those, without forming pairs. Rarity
-   is read from a table of counters of fixed size; any order would lose no link,
-   and this one keeps common passages from tying unrelated documents together.
+   sets are gathered into clusters around those, without forming pairs. Any order
+   would lose no link, but only exact frequencies and long hashes keep common passages
+   and chance from chaining unrelated clusters into one as the corpus grows.
 3. In a cluster, shingles are hashed into groups and each set becomes a point
    of counts per group. A packed R-tree holds the points. No overlap exceeds the summed
    minima of two points' coordinates, nor those of a point and a box's upper
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components, stored, with_row_keys, without_row_keys
-from vitrine.llm.gram_exchange import (NO_ID, PACKED, document_bucket, document_bucket_column, gathered, pack, unpack,
-                                       width_of)
+from vitrine.llm.gram_exchange import (NO_ID, PACKED, document_bucket, document_bucket_column, gathered, gram_bucket,
+                                       pack, unpack, width_of)
 from vitrine.llm.word_hashes import shingle_sets, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -32,9 +33,26 @@ SIMILARITY_PERCENT = 75
 GROUPS = 32
 FAN_OUT = 16
 BLOCK_SHINGLES = 1 << 20
-COUNTERS = 1 << 21
-COUNTER_SLICES = 32
-MOST = (1 << 32) - 1
+MASK = (1 << 32) - 1
+
+
+def least_overlap(size, percent: int):
+    """The fewest shingles that a set of ``size`` has in common with any set it links to."""
+    return -(-percent * size // 100)
+
+
+def sent_and_shared(size, percent: int):
+    """How many of a set's smallest hashes to compare, and how many of them a linked set also sends.
+
+    Two sets with ``c`` common hashes have the first ``k`` of these among their
+    smallest ``size - c + k``. ``k`` grows with the size, and a linked set is no
+    smaller than the overlap, so the ``k`` of that size is common to both.
+    """
+    def depth(n):
+        return np.maximum(least_overlap(n, percent) // 3, 1)
+
+    least = least_overlap(size, percent)
+    return size - least + depth(size), depth(least)
 
 
 class CountTree:
@@ -125,19 +143,53 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
             yield start, len(offsets) - 1, grams, owners
 
     def send_shingles(batches):
-        yield from gathered(((keyed(batch.column(0))[start + owners], grams) for batch in batches
-                             for start, _, grams, owners in sets_in(batch.column(1))), buckets, 3)
+        def smallest():
+            for batch in batches:
+                keys = keyed(batch.column(0))
+                for start, documents, grams, owners in sets_in(batch.column(1)):
+                    size = np.bincount(owners, minlength=documents)
+                    place = np.arange(len(grams)) - (np.cumsum(size) - size)[owners]
+                    sent = place < sent_and_shared(size, percent)[0][owners]
+                    yield keys[start + owners[sent]], grams[sent]
+
+        yield from gathered(smallest(), buckets, 4)
 
     def count_shared(table):
-        keys, grams = unpack(table, 3)
+        keys, grams = unpack(table, 4)
         order = np.argsort(grams, kind="stable")
-        same = grams[order][1:] == grams[order][:-1]
-        keys = np.sort(keys[order][np.append(same, False) | np.insert(same, 0, False)])
-        return pa.Table.from_batches([pack(document_bucket(keys, parts), keys, np.zeros(len(keys), np.uint64), 1)])
+        keys, grams = keys[order], grams[order]
+        begins = np.flatnonzero(np.insert(grams[1:] != grams[:-1], 0, True)) if len(grams) else order
+        times = np.diff(np.append(begins, len(grams)))
+        commonness = np.repeat((8 * np.log2(times)).astype(np.uint64), times)
+        keys, grams = keys[commonness > 0], (grams | commonness << np.uint64(32))[commonness > 0]
+        order = np.argsort(keys, kind="stable")
+        packed = pack(document_bucket(keys[order], parts), keys[order], grams[order], 5)
+        return pa.Table.from_batches([packed]).append_column(
+            "source", pa.array(np.full(packed.num_rows, table.column("bucket")[0].as_py()), pa.int32()))
+
+    def received(shared):
+        """Document keys, places of shingles (bucket and hash in it) and how common each is, in order."""
+        keys, grams = unpack(shared, 5)
+        source = np.repeat(shared.column("source").to_numpy(), [len(g) // 5 for g in shared.column("grams").to_pylist()])
+        places = source.astype(np.uint64) << np.uint64(32) | grams & np.uint64(MASK)
+        order = np.lexsort((places, keys))
+        return keys[order], places[order], (grams >> np.uint64(32))[order]
+
+    def rarest_shared(one, places, commonness, enough):
+        """Those of a set's sent shingles of which a linked set has at least one among its own."""
+        own = gram_bucket(one, buckets).astype(np.uint64) << np.uint64(32) | one & np.uint64(MASK)
+        at = np.minimum(np.searchsorted(places, own), len(places) - 1)
+        common = places[at] == own
+        one, commonness = one[common], commonness[at[common]]
+        return one[np.argsort(commonness, kind="stable")[:max(len(one) - enough + 1, 0)]]
+
+    def short(grams):
+        return (grams >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
     def candidate_sets(texts, shared):
-        found, counts = np.unique(unpack(shared, 1)[0], return_counts=True)
-        sizes, names, sets = [np.zeros(0, np.int64)], [], []
+        sharing, places, commonness = received(shared)
+        found, first, counts = np.unique(sharing, return_index=True, return_counts=True)
+        sizes, names, sets, rarest = [np.zeros(0, np.int64)], [], [], []
         keys = keyed(texts.column("doc_id").combine_chunks()) if texts.num_rows else found[:0]
         for start, documents, grams, owners in sets_in(texts.column("text")) if texts.num_rows else ():
             size = np.bincount(owners, minlength=documents)
@@ -145,51 +197,40 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
             at = np.minimum(np.searchsorted(found, own), max(len(found) - 1, 0))
             common = np.where(found[at] == own, counts[at], 0) if len(found) else np.zeros(documents, np.int64)
             cuts = np.concatenate([[0], np.cumsum(size)])
+            sent, enough = sent_and_shared(size, percent)
             for k in range(documents):
-                if size[k] and 100 * common[k] >= percent * size[k]:
+                if size[k] and common[k] >= enough[k]:
                     one = grams[cuts[k]:cuts[k + 1]]
                     names.append(int(np.bitwise_xor.reduce(one * (one | np.uint64(1))).view(np.int64)))
-                    sets.append((one >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
+                    sets.append(short(one))
+                    held = slice(first[at[k]], first[at[k]] + counts[at[k]])
+                    rarest.append(short(rarest_shared(one[:sent[k]], places[held], commonness[held], enough[k])))
                 else:
                     names.append(None)
                     sets.append(None)
+                    rarest.append(None)
             sizes.append(size)
         return pa.table({"doc_id": texts.column("doc_id"), "n_shingles": pa.array(np.concatenate(sizes), pa.int64()),
-                         "set_id": pa.array(names, pa.int64()), "shingles": pa.array(sets, pa.binary())})
+                         "set_id": pa.array(names, pa.int64()), "shingles": pa.array(sets, pa.binary()),
+                         "rarest": pa.array(rarest, pa.binary())})
 
     def read(packed: bytes) -> np.ndarray:
         full = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
         full[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
         return full.view("<u8").ravel()
 
-    def count_slices(batches):
-        counts = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for packed in set(batch.column(1).to_pylist()):
-                np.add.at(counts, (read(packed) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        slices = np.minimum(counts, MOST).astype("<u4").reshape(COUNTER_SLICES, -1)
-        yield pa.RecordBatch.from_pydict({"slice": np.arange(COUNTER_SLICES, dtype=np.int32),
-                                          "counts": [part.tobytes() for part in slices]})
-
-    def add_slices(table):
-        total = sum(np.frombuffer(part, dtype="<u4").astype(np.int64) for part in table.column("counts").to_pylist())
-        return pa.table({"slice": table.column("slice").slice(0, 1),
-                         "counts": [np.minimum(total, MOST).astype("<u4").tobytes()]})
-
     def send_rarest(batches):
         def found():
             for batch in batches:
-                for name, packed in {n: s for n, s in zip(*(c.to_pylist() for c in batch.columns))}.items():
-                    one = read(packed)
-                    rarity = np.argsort(seen.value[(one % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                    low = one[rarity[:len(one) - -(-percent * len(one) // 100) + 1]]
+                for name, packed in set(zip(*(c.to_pylist() for c in batch.columns))):
+                    low = read(packed)
                     yield (np.full(len(low), name, dtype=np.int64),
-                           low >> np.uint64(24) << np.uint64(40) | low & np.uint64((1 << 24) - 1))
+                           low >> np.uint64(24) << np.uint64(40) | low & np.uint64((1 << 40) - 1))
 
-        yield from gathered(found(), buckets, 3)
+        yield from gathered(found(), buckets, 5)
 
     def stars(table):
-        names, grams = unpack(table, 3)
+        names, grams = unpack(table, 5)
         order = np.lexsort((names, grams))
         names, grams = names[order], grams[order]
         begins = np.concatenate([[0], np.flatnonzero(grams[1:] != grams[:-1]) + 1])
@@ -212,17 +253,14 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
         return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
 
     part = document_bucket_column(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))), parts)
-    shared = docs.mapInArrow(send_shingles, PACKED).groupBy("bucket").applyInArrow(count_shared, PACKED)
+    shared = docs.mapInArrow(send_shingles, PACKED).groupBy("bucket").applyInArrow(count_shared, f"{PACKED}, source int")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     table = stored(spark, docs.withColumn("part", part).groupBy("part").cogroup(shared.groupBy("bucket")).applyInArrow(
-        candidate_sets, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary"), "shingle-sets")
+        candidate_sets, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary, rarest binary"), "shingle-sets")
 
     sets = table.where("set_id is not null").select("set_id", "shingles")
-    slices = (sets.mapInArrow(count_slices, "slice int, counts binary").groupBy("slice")
-              .applyInArrow(add_slices, "slice int, counts binary").orderBy("slice").collect())
-    seen = spark.sparkContext.broadcast(np.frombuffer(b"".join(bytes(r.counts) for r in slices), dtype="<u4")
-                                        if slices else np.zeros(COUNTERS, dtype="<u4"))
-    clusters = connected_components(spark, sets.mapInArrow(send_rarest, PACKED).groupBy("bucket").applyInArrow(
+    rarest = table.where("set_id is not null").select("set_id", "rarest")
+    clusters = connected_components(spark, rarest.mapInArrow(send_rarest, PACKED).groupBy("bucket").applyInArrow(
         stars, "a long, b long"))
     members = (sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
                .join(clusters.withColumnRenamed("node", "set_id"), "set_id"))
