@@ -89,6 +89,21 @@ def test_folder_stream_scenario(spark):
     assert "i.json" in os.listdir(os.path.join(archive, folder.lstrip("/")))
 
 
+def test_many_small_files_take_few_tasks_and_all_reach_the_archive(spark, tmp_path):
+    folder, landing, archive = (str(tmp_path / name) for name in ("in", "landing", "archive"))
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(2 * most + 40):
+        _drop(folder, f"{i:04d}.json", [_record(i)], time.time() - 1000 + i)
+    query = folder_feed.start_ingest(spark, folder, landing, str(tmp_path / "state"), archive, max_files_per_trigger=most + 20)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= most
+    folder_feed.archive_landed(spark, folder, landing, archive)
+    assert os.listdir(folder) == [] and len(os.listdir(archive + folder)) == 2 * most + 40
+    assert folder_feed.read_landing(spark, landing).select("item_key").distinct().count() == 2 * most + 40
+
+
 def test_merge_latest_keeps_the_later_record_and_reads_bucketed_table_without_shuffle(spark):
     import contextlib
     import datetime as dt

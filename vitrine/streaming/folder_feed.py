@@ -29,12 +29,16 @@ from vitrine.sources.versioned import VersionedTable
 RECORD_FIELDS = ["item_key", "item_name", "author", "created_text", "object_type", "region", "department", "city",
                  "description"]
 RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FILES_PER_BATCH = 10_000
 LANDING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("position", T.IntegerType()), T.StructField("kind", T.StringType()),
     *RECORD_SCHEMA.fields,
 ])
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,17 +50,22 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
     Files are read whatever their age: the stream remembers every name it has
     read, which takes some hundred bytes of the Spark driver's memory a file.
     A batch that runs again after a stop passes over files that were archived in the meantime.
+
+    Spark looks up a batch's files in one task each, up to thousands, which takes longer than reading them.
+    The session is therefore set to a few such tasks per core, unless it has a setting of its own.
     """
-    reader = (spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
-              .option("ignoreMissingFiles", True))
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.json")
+              .option("maxFileAge", "36500d").option("ignoreMissingFiles", True))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder, wholetext=True).select(
+    return reader.load(folder).select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("content"))
+        F.col("content").cast("string").alias("content"))
 
 
 def parse_drops(files: DataFrame) -> DataFrame:
@@ -78,8 +87,12 @@ def parse_drops(files: DataFrame) -> DataFrame:
 
 def start_ingest(spark: SparkSession, folder: str, landing: str, checkpoint: str, archive_dir: str | None = None,
                  available_now: bool = True, processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest query: watched folder to the landing table (one commit per micro-batch)."""
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
+    """Start the ingest query: watched folder to the landing table (one commit per micro-batch).
+
+    A backlog is read in several batches, oldest files first, so that Spark archives the files of one
+    while the next is read, and few are left for ``archive_landed``.
+    """
     writer = (parse_drops(watch_folder(spark, folder, archive_dir, max_files_per_trigger)).writeStream.format("parquet")
               .option("path", landing).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -95,7 +108,9 @@ def archive_landed(spark: SparkSession, folder: str, landing: str, archive_dir:
     waiting = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
                .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name")))
     landed = waiting.join(read_landing(spark, landing).select("file_name"), "file_name", "left_semi")
-    return move_to_archive(spark, folder, (r.file_name for r in landed.select("file_name").toLocalIterator()), archive_dir)
+    # The names are fetched with one job per partition, and a scan of small files has very many of these.
+    names = landed.select("file_name").repartition(spark.sparkContext.defaultParallelism)
+    return move_to_archive(spark, folder, (r.file_name for r in names.toLocalIterator()), archive_dir)
 
 
 TARGET_SCHEMA = RECORD_SCHEMA
