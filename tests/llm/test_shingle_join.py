@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.helpers import WORD, corpus, documents
 from vitrine.llm import shingle_join
-from vitrine.llm.shingle_join import linking_pairs, one_of_each_group, shingle_groups
+from vitrine.llm.shingle_join import linking_pairs, one_of_each_group, shingle_groups, telling
 
 A_TO_Z = {c: c + 32 for c in range(65, 91)}
 
@@ -96,3 +96,32 @@ def test_hashes_that_agree_in_part_do_not_join_clusters(spark, monkeypatch):
     rows = list(enumerate(" ".join(w) for one in words for w in (one, one[:-1] + ["changed"])))
     assert found(shingle_groups(spark, documents(spark, rows))) == {0: (36, 0), 1: (36, 0), 2: (36, 2), 3: (36, 2)}
     assert len(clusters[0]) == 2
+
+
+def test_passing_agreements_do_not_join_clusters(spark, monkeypatch):
+    clusters, components = [], shingle_join.connected_components
+
+    def recorded(spark, edges):
+        found = components(spark, edges)
+        clusters.append({r.component for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(shingle_join, "connected_components", recorded)
+    rows = []
+    for k in range(12):
+        own = [f"w{k}x{i}" for i in range(120)]
+        passing = [f"p{j % 12}x{i}" for j in (k, k + 1) for i in range(7)]
+        rows += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(own + passing))]
+    assert {i: g for i, (_, g) in found(shingle_groups(spark, documents(spark, rows))).items()} == {i: i // 2 * 2 for i in range(24)}
+    assert len(clusters[0]) == 12
+
+
+def test_linked_sets_keep_a_common_telling_shingle():
+    rng = np.random.default_rng(3)
+    for _ in range(3000):
+        names = rng.integers(0, rng.integers(1, 40), 60)
+        common = rng.random(60) < rng.random()
+        sides = [np.flatnonzero(common | (rng.random(60) < rng.random() / 2)) for _ in "ab"]
+        if common.any():
+            kept = [side[telling(names[side], rng.integers(1, common.sum() + 1))] for side in sides]
+            assert np.isin(*kept).any()

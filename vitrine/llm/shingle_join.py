@@ -4,10 +4,12 @@
    hashes is sent out to learn which of them occur in several documents. Linked sets
    have a good part of these in common, so a document that shares fewer
    cannot have a partner and leaves here.
-2. Among the rest, two linked sets must share one of their rarest shingles, so
-   sets are gathered into clusters around those, without forming pairs. Any order
-   would lose no link, but only exact frequencies and long hashes keep common passages
-   and chance from chaining unrelated clusters into one as the corpus grows.
+2. Among the rest, sets are gathered into clusters around shingles they share, without
+   forming pairs. Each shared shingle is named after the first document that holds it.
+   Linked sets share many, and so several of one name, whereas chance agreements each
+   have another name. Only shingles whose name a set holds several times gather it, the most
+   frequent ones left out, so that neither chance nor common passages chain
+   unrelated clusters into one as the corpus grows.
 3. In a cluster, shingles are hashed into groups and each set becomes a point
    of counts per group. A packed R-tree holds the points. No overlap exceeds the summed
    minima of two points' coordinates, nor those of a point and a box's upper
@@ -34,6 +36,7 @@ GROUPS = 32
 FAN_OUT = 16
 BLOCK_SHINGLES = 1 << 20
 MASK = (1 << 32) - 1
+SAME_NAME = 4
 
 
 def least_overlap(size, percent: int):
@@ -55,6 +58,23 @@ def sent_and_shared(size, percent: int):
     return size - least + depth(size), depth(least)
 
 
+def telling(names: np.ndarray, enough: int) -> np.ndarray:
+    """Which of a set's shared shingles to gather it around, given their names, rarest shingle first.
+
+    Any linked set holds at least ``enough`` of these shingles. As long as fewer remain when every
+    name counts less than ``times``, some name occurs ``times`` among the common ones, and only
+    shingles of such names are needed. The highest such number of two sets serves both.
+    At ``SAME_NAME`` the most frequent shingles are left out as well, as far as ``enough`` allows.
+    """
+    _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
+    for times in range(SAME_NAME, 0, -1):
+        spare = enough - 1 - int(np.minimum(counts, times - 1).sum())
+        if spare >= 0:
+            break
+    kept = np.arange(len(names)) < len(names) - (spare if times == SAME_NAME else 0)
+    return kept & (np.bincount(which[kept], minlength=len(counts)) >= times)[which]
+
+
 class CountTree:
     """A packed R-tree over count vectors; ``order`` lists its points leaf by leaf."""
 
@@ -160,36 +180,40 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
         keys, grams = keys[order], grams[order]
         begins = np.flatnonzero(np.insert(grams[1:] != grams[:-1], 0, True)) if len(grams) else order
         times = np.diff(np.append(begins, len(grams)))
-        commonness = np.repeat((8 * np.log2(times)).astype(np.uint64), times)
-        keys, grams = keys[commonness > 0], (grams | commonness << np.uint64(32))[commonness > 0]
+        holder = np.minimum.reduceat(keys, begins) if len(grams) else keys
+        name = (holder.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
+        marks = (8 * np.log2(times)).astype(np.uint64) << np.uint64(24) | name
+        shared = np.repeat(times > 1, times)
+        keys, grams = keys[shared], (grams | np.repeat(marks, times) << np.uint64(32))[shared]
         order = np.argsort(keys, kind="stable")
-        packed = pack(document_bucket(keys[order], parts), keys[order], grams[order], 5)
+        packed = pack(document_bucket(keys[order], parts), keys[order], grams[order], 8)
         return pa.Table.from_batches([packed]).append_column(
             "source", pa.array(np.full(packed.num_rows, table.column("bucket")[0].as_py()), pa.int32()))
 
     def received(shared):
-        """Document keys, places of shingles (bucket and hash in it) and how common each is, in order."""
-        keys, grams = unpack(shared, 5)
-        source = np.repeat(shared.column("source").to_numpy(), [len(g) // 5 for g in shared.column("grams").to_pylist()])
+        """Document keys, places of shingles (bucket and hash in it), and how common and of what name each is, in order."""
+        keys, grams = unpack(shared, 8)
+        source = np.repeat(shared.column("source").to_numpy(), [len(g) // 8 for g in shared.column("grams").to_pylist()])
         places = source.astype(np.uint64) << np.uint64(32) | grams & np.uint64(MASK)
         order = np.lexsort((places, keys))
         return keys[order], places[order], (grams >> np.uint64(32))[order]
 
-    def rarest_shared(one, places, commonness, enough):
+    def telling_shared(one, places, marks, enough):
         """Those of a set's sent shingles of which a linked set has at least one among its own."""
         own = gram_bucket(one, buckets).astype(np.uint64) << np.uint64(32) | one & np.uint64(MASK)
         at = np.minimum(np.searchsorted(places, own), len(places) - 1)
         common = places[at] == own
-        one, commonness = one[common], commonness[at[common]]
-        return one[np.argsort(commonness, kind="stable")[:max(len(one) - enough + 1, 0)]]
+        one, marks = one[common], marks[at[common]]
+        order = np.argsort(marks, kind="stable")
+        return one[order][telling(marks[order] & np.uint64(0xFFFFFF), enough)] if len(one) >= enough else one[:0]
 
     def short(grams):
         return (grams >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
     def candidate_sets(texts, shared):
-        sharing, places, commonness = received(shared)
+        sharing, places, marks = received(shared)
         found, first, counts = np.unique(sharing, return_index=True, return_counts=True)
-        sizes, names, sets, rarest = [np.zeros(0, np.int64)], [], [], []
+        sizes, names, sets, telling_sets = [np.zeros(0, np.int64)], [], [], []
         keys = keyed(texts.column("doc_id").combine_chunks()) if texts.num_rows else found[:0]
         for start, documents, grams, owners in sets_in(texts.column("text")) if texts.num_rows else ():
             size = np.bincount(owners, minlength=documents)
@@ -204,22 +228,22 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
                     names.append(int(np.bitwise_xor.reduce(one * (one | np.uint64(1))).view(np.int64)))
                     sets.append(short(one))
                     held = slice(first[at[k]], first[at[k]] + counts[at[k]])
-                    rarest.append(short(rarest_shared(one[:sent[k]], places[held], commonness[held], enough[k])))
+                    telling_sets.append(short(telling_shared(one[:sent[k]], places[held], marks[held], enough[k])))
                 else:
                     names.append(None)
                     sets.append(None)
-                    rarest.append(None)
+                    telling_sets.append(None)
             sizes.append(size)
         return pa.table({"doc_id": texts.column("doc_id"), "n_shingles": pa.array(np.concatenate(sizes), pa.int64()),
                          "set_id": pa.array(names, pa.int64()), "shingles": pa.array(sets, pa.binary()),
-                         "rarest": pa.array(rarest, pa.binary())})
+                         "telling": pa.array(telling_sets, pa.binary())})
 
     def read(packed: bytes) -> np.ndarray:
         full = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
         full[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
         return full.view("<u8").ravel()
 
-    def send_rarest(batches):
+    def send_telling(batches):
         def found():
             for batch in batches:
                 for name, packed in set(zip(*(c.to_pylist() for c in batch.columns))):
@@ -256,11 +280,11 @@ def shingle_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WO
     shared = docs.mapInArrow(send_shingles, PACKED).groupBy("bucket").applyInArrow(count_shared, f"{PACKED}, source int")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     table = stored(spark, docs.withColumn("part", part).groupBy("part").cogroup(shared.groupBy("bucket")).applyInArrow(
-        candidate_sets, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary, rarest binary"), "shingle-sets")
+        candidate_sets, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary, telling binary"), "shingle-sets")
 
     sets = table.where("set_id is not null").select("set_id", "shingles")
-    rarest = table.where("set_id is not null").select("set_id", "rarest")
-    clusters = connected_components(spark, rarest.mapInArrow(send_rarest, PACKED).groupBy("bucket").applyInArrow(
+    gathering = table.where("set_id is not null").select("set_id", "telling")
+    clusters = connected_components(spark, gathering.mapInArrow(send_telling, PACKED).groupBy("bucket").applyInArrow(
         stars, "a long, b long"))
     members = (sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
                .join(clusters.withColumnRenamed("node", "set_id"), "set_id"))
