@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -20,7 +20,7 @@ _JOINED_GAPS = re.compile(f"[{_GAP}](?:[{_GAP}]|\\Z)")
 _OTHER_START = re.compile(f"\\Z|(?!\n)[{_GAP}]")
 #: ASCII punctuation but the apostrophe, which may belong to the letters after it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-GENERATION_WORDS = 350_000
+GENERATION_WORDS = 700_000
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on.
 BYTE_LETTERS = dict(zip([*_PRINTED, *sorted({*range(256)} - {*_PRINTED})], map(chr, [*_PRINTED, *range(256, 324)])))
@@ -34,6 +34,22 @@ def ship_file(spark: SparkSession, path: str) -> str:
     return PurePosixPath(path).name
 
 
+class _JoinedGaps(Exception):
+    """A word cannot be encoded apart from its neighbours."""
+
+
+class _Words(dict):
+    """Ids of words by word; one that is missing is learnt when it is looked up."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self._learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        code = self[word] = self._learn(word)
+        return code
+
+
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -47,10 +63,9 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenize = self._tokenizer.model.tokenize
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-        self._newline = self._whole(["\n"])[0]
-        self._marks = lru_cache(maxsize=1 << 12)(lambda marks: self._whole([marks])[0])
+        self._young, self._old = _Words(self._learn), {}
+        self._newline = self._whole("\n")
+        self._marks = lru_cache(maxsize=1 << 12)(self._whole)
 
     def __call__(self, text: str) -> bytes:
         first, *words = text.replace("\n", " \n").split(" ")
@@ -58,17 +73,19 @@ class WordEncoder:
         if end:
             words.pop()
         if len(self._young) > GENERATION_WORDS:
-            self._old, self._young = self._young, {}
+            self._old, self._young = self._young, _Words(self._learn)
         start = self._young.get(" " + first)
         if start is None and text[:1] != " " and not _JOINED_GAPS.search(first):
-            start = self._young[" " + first] = self._whole([first])[0]
-        if start is None or not self._learn(set(words).difference(self._young)):
-            return self._whole([text])[0]
-        return start + b"".join(map(self._young.__getitem__, words)) + end
+            start = self._young[" " + first] = self._whole(first)
+        if start is None:
+            return self._whole(text)
+        try:
+            return start + b"".join(map(self._young.__getitem__, words)) + end
+        except _JoinedGaps:
+            return self._whole(text)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(code.ids, dtype="<u4").tobytes()
-                for code in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _letters(self, word: str, before: str = "") -> bytes:
         """Ids of a run of letters after ``before``, which is spelled in byte letters."""
@@ -76,29 +93,22 @@ class WordEncoder:
             word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [token.id for token in self._tokenize(before + word)]).tobytes()
 
-    def _learn(self, words: set[str]) -> bool:
-        """Add the ids of ``words``, each with the space or line break before it; False if one has joined gaps."""
-        young, old, rest, space = self._young, self._old, [], BYTE_LETTERS[0x20]
-        for word in words:
-            code = old.get(word)
-            if code is None:
-                stem = word.rstrip(_MARKS)
-                marks = word[len(stem):]
-                if stem.isalpha():
-                    code = marks and (young.get(stem) or old.get(stem)) or self._letters(stem, space)
-                elif stem[:1] == "\n" and stem[1:].isalpha():
-                    code = self._newline + self._letters(stem[1:])
-                else:
-                    rest.append(word)
-                    continue
-                if marks:
-                    code += self._marks(marks)
-            young[word] = code
-        if any(_JOINED_GAPS.search(word) or _OTHER_START.match(word) for word in rest):
-            return False
-        if rest:
-            young.update(zip(rest, self._whole([word if word[0] == "\n" else " " + word for word in rest])))
-        return True
+    def _learn(self, word: str) -> bytes:
+        """Ids of ``word`` with the space or line break before it."""
+        code = self._old.get(word)
+        if code is not None:
+            return code
+        stem = word.rstrip(_MARKS)
+        marks = word[len(stem):]
+        if stem.isalpha():
+            code = marks and (self._young.get(stem) or self._old.get(stem)) or self._letters(stem, BYTE_LETTERS[0x20])
+        elif stem[:1] == "\n" and stem[1:].isalpha():
+            code = self._newline + self._letters(stem[1:])
+        elif _JOINED_GAPS.search(word) or _OTHER_START.match(word):
+            raise _JoinedGaps
+        else:
+            return self._whole(word if word[0] == "\n" else " " + word)
+        return code + self._marks(marks) if marks else code
 
 
 @lru_cache(maxsize=2)
