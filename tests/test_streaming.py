@@ -104,6 +104,24 @@ def test_many_small_files_take_few_tasks_and_all_reach_the_archive(spark, tmp_pa
     assert folder_feed.read_landing(spark, landing).select("item_key").distinct().count() == 2 * most + 40
 
 
+def test_a_batch_of_small_files_is_read_in_few_tasks_and_written_to_few_files(spark, tmp_path):
+    folder, landing = str(tmp_path / "in"), str(tmp_path / "landing")
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(40 * most):
+        _drop(folder, f"{i:04d}.json", [_record(i)], time.time() - 1000)
+    folder_feed.start_ingest(spark, folder, landing, str(tmp_path / "state")).awaitTermination()
+    landed = folder_feed.read_landing(spark, landing)
+    assert len(landed.inputFiles()) <= most
+    assert landed.select("item_key").distinct().count() == landed.count() == 40 * most
+
+
+def test_each_element_is_parsed_into_its_fields_once(spark):
+    files = spark.createDataFrame([("a.json", None, json.dumps([_record(1), 7]))], "file_name string, arrived_at timestamp, content string")
+    rows = folder_feed.parse_drops(files)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField") == 1
+    assert [[row[f] for f in FIELDS] for row in rows.orderBy("position").collect()] == [list(_record(1).values()), [None] * len(FIELDS)]
+
+
 def test_merge_latest_keeps_the_later_record_and_reads_bucketed_table_without_shuffle(spark):
     import contextlib
     import datetime as dt

@@ -53,9 +53,12 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
 
     Spark looks up a batch's files in one task each, up to thousands, which takes longer than reading them.
     The session is therefore set to a few such tasks per core, unless it has a setting of its own.
+    It reads at most some thirty small files in one task, and every task first unpacks the list of the whole batch.
+    A batch is therefore read in a few tasks per core too, which also keeps the files written from it few.
     """
+    tasks = 4 * spark.sparkContext.defaultParallelism
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+        spark.conf.set(_LISTING_TASKS, str(tasks))
     reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.json")
               .option("maxFileAge", "36500d").option("ignoreMissingFiles", True))
     if archive_dir:
@@ -65,7 +68,7 @@ def watch_folder(spark: SparkSession, folder: str, archive_dir: str | None = Non
     return reader.load(folder).select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("content").cast("string").alias("content"))
+        F.col("content").cast("string").alias("content")).coalesce(tasks)
 
 
 def parse_drops(files: DataFrame) -> DataFrame:
@@ -80,9 +83,11 @@ def parse_drops(files: DataFrame) -> DataFrame:
     is_object = F.col("_element.is_object")
     kind = (F.when(F.col("_bad_file"), F.lit("file")).when(F.col("position").isNull(), F.lit("empty"))
             .when(is_object, F.lit("object")).otherwise(F.lit("record")))
-    record = F.when(kind == "object", F.from_json("_element.text", RECORD_SCHEMA))
+    # A column of its own: taken from the expression itself, every field would parse the element again.
+    record = F.when(kind == "object", F.from_json("_element.text", RECORD_SCHEMA)).alias("_record")
     return exploded.select("file_name", "arrived_at", F.col("position").cast("int").alias("position"),
-                           kind.alias("kind"), *[record[f].alias(f) for f in RECORD_FIELDS])
+                           kind.alias("kind"), record).select(
+        "file_name", "arrived_at", "position", "kind", *[F.col(f"_record.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def start_ingest(spark: SparkSession, folder: str, landing: str, checkpoint: str, archive_dir: str | None = None,
